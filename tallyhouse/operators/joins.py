@@ -1,0 +1,52 @@
+"""Joins of the star schema: left joins to dimensions and an optional lookup join."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Largest dimension, in rows, that is shipped whole to every task. Beyond it the
+# join falls back to whatever Catalyst and adaptive execution pick (sort-merge
+# with skew splitting).
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` holds at most ``max_rows`` rows; reads no more than max_rows + 1."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only after checking that its size is bounded."""
+    return F.broadcast(df) if has_at_most(df, max_rows) else df
+
+
+def star_left_join(fact: DataFrame, dimensions: Sequence[tuple[DataFrame, str, str]],
+                   broadcast_max_rows: int | None = None) -> DataFrame:
+    """Left-join ``fact`` to each dimension on ``fact[fact_key] == dim[dim_key]``.
+
+    Unmatched or NULL keys keep the fact row with NULL dimension attributes.
+    Each dimension is given as (frame, fact_key, dim_key); the dimension's key
+    column is kept under its own name so the caller can choose which side's key
+    to output. Dimensions of bounded size are broadcast; a dimension beyond the
+    bound (shoppers grow with the data) is joined by shuffle, where adaptive
+    execution splits skewed keys.
+    """
+    out = fact
+    for dim, fact_key, dim_key in dimensions:
+        side = dim
+        if broadcast_max_rows is not None:
+            side = broadcast_if_small(dim, broadcast_max_rows)
+        out = out.join(side, out[fact_key] == side[dim_key], "left")
+    return out
+
+
+def optional_lookup_join(spark: SparkSession, df: DataFrame, lookup: DataFrame | None,
+                         on: str, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
+    """Left-join a lookup when it exists; returns the frame and whether the lookup was joined."""
+    if lookup is None:
+        return df, False
+    side = broadcast_if_small(lookup, max_rows)
+    return df.join(side, on, "left"), True
