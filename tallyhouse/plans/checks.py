@@ -170,5 +170,5 @@ def failing_rows(c: Check) -> DataFrame:
 
 def store_check_failures(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the violating rows of every failing or warning check in its own table."""
-    store = TableStore(spark, run_folder(spark, "check-failures"))
+    store = TableStore(spark, run_folder(spark, "check-failures"), fresh=True)
     return store_failures(spark, store, CheckSuite(spark, source_dir).checks())

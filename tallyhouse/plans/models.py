@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import UNIT_PRICE, discounted_price
 from tallyhouse.functions.text import trim_text
 from tallyhouse.operators.incremental import latest_per_key
-from tallyhouse.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_small
+from tallyhouse.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_small, has_at_most
 from tallyhouse.sources.schemas import PURCHASE_COLUMNS
 from tallyhouse.sources.tables import Sources
 
@@ -66,24 +66,28 @@ def product_master(products_stg: DataFrame, discounts: DataFrame | None,
 
 
 def purchase_fact(purchases7: DataFrame, shoppers_stg: DataFrame, sellers_stg: DataFrame,
-                  products_stg: DataFrame, as_of) -> DataFrame:
+                  products_stg: DataFrame, as_of,
+                  broadcast: tuple[bool, bool, bool] | None = None) -> DataFrame:
     """Purchases left-joined to the staged dimensions, with audit times.
 
     seller_id and product_id come from the dimension side, so an orphan key
     becomes NULL; the shopper key is not carried. Sellers and products are
     broadcast after a size check; shoppers grow with the data and join by
     shuffle unless small, with adaptive execution splitting skewed keys.
-    ``as_of`` is a datetime or a Column.
+    ``as_of`` is a datetime or a Column. ``broadcast`` gives decisions taken
+    earlier (shoppers, sellers, products) so repeated runs skip the size checks.
     """
     stamp = as_of if not isinstance(as_of, dt.datetime) else F.lit(as_of)
     stamp = stamp.cast("timestamp")
-    shoppers = broadcast_if_small(shoppers_stg.select(
-        F.col("shopper_id").alias("_s_shopper_id"), "shopper_name"))
-    sellers = broadcast_if_small(sellers_stg.select(
-        F.col("seller_id").alias("_v_seller_id"), "seller_name"))
-    products = broadcast_if_small(products_stg.select(
-        F.col("product_id").alias("_p_product_id"), "product_name",
-        F.col("list_price").alias("unit_price")))
+    dims = [shoppers_stg.select(F.col("shopper_id").alias("_s_shopper_id"), "shopper_name"),
+            sellers_stg.select(F.col("seller_id").alias("_v_seller_id"), "seller_name"),
+            products_stg.select(F.col("product_id").alias("_p_product_id"), "product_name",
+                                F.col("list_price").alias("unit_price"))]
+    if broadcast is None:
+        shoppers, sellers, products = [broadcast_if_small(d) for d in dims]
+    else:
+        shoppers, sellers, products = [F.broadcast(d) if b else d
+                                       for d, b in zip(dims, broadcast)]
     joined = (purchases7
               .join(shoppers, F.col("shopper_id") == F.col("_s_shopper_id"), "left")
               .join(sellers, F.col("seller_id") == F.col("_v_seller_id"), "left")
@@ -129,6 +133,13 @@ class Warehouse:
                               as_of)
 
 
+def broadcast_decisions(shoppers_stg: DataFrame, sellers_stg: DataFrame,
+                        products_stg: DataFrame) -> tuple[bool, bool, bool]:
+    """Which staged dimensions are small enough to broadcast to every task."""
+    return tuple(has_at_most(d, BROADCAST_MAX_ROWS)
+                 for d in (shoppers_stg, sellers_stg, products_stg))
+
+
 def default_as_of(purchases: DataFrame) -> dt.datetime:
     """The latest extraction time of the purchases feed (a one-column aggregate)."""
     value = purchases.agg(F.max("extracted_at")).first()[0]

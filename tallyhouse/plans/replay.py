@@ -109,9 +109,10 @@ class IncrementalLoad:
         self.spark = spark
         self.src = Sources(spark, source_dir)
         self.root = root or run_folder(spark, "incremental")
-        self.store = TableStore(spark, self.root)
+        self.store = TableStore(spark, self.root, fresh=root is None)
         self.build_fact = build_fact
         self.hook = hook or (lambda step, key: None)
+        self._broadcast: tuple[bool, bool, bool] | None = None
 
     def staged(self) -> DataFrame:
         return self.store.read(STAGED, STAGED_PURCHASES)
@@ -131,9 +132,11 @@ class IncrementalLoad:
         m = self.store.manifest(FACT)
         mark = None if first else m.max_value
         taken = read_from_mark(self.store, STAGED, STAGED_PURCHASES, mark)
-        fact = models.purchase_fact(taken, models.staged_shoppers(self.src.shoppers),
-                                    models.staged_sellers(self.src.sellers),
-                                    models.staged_products(self.src.products), ts)
+        dims = (models.staged_shoppers(self.src.shoppers), models.staged_sellers(self.src.sellers),
+                models.staged_products(self.src.products))
+        if self._broadcast is None:
+            self._broadcast = models.broadcast_decisions(*dims)
+        fact = models.purchase_fact(taken, *dims, ts, broadcast=self._broadcast)
         return keyed_replace_parts(self.store, FACT, PURCHASE_FACT, fact, "purchase_id",
                                    run_key(ts), note=f"mark={mark}", base=m)
 
@@ -143,7 +146,7 @@ class IncrementalLoad:
         if full_refresh:
             # A full refresh starts the tables over from the first batch.
             self.root = run_folder(self.spark, "incremental")
-            self.store = TableStore(self.spark, self.root)
+            self.store = TableStore(self.spark, self.root, fresh=True)
         staged_done = self.store.manifest(STAGED).run_key
         fact_done = self.store.manifest(FACT).run_key if self.build_fact else None
         for i, ts in enumerate(times):
@@ -277,7 +280,7 @@ def merge_batch(store: TableStore, batch: DataFrame, key_run: str) -> Manifest:
 def upsert_purchases_by_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per purchase_id after merging every batch in order; rejected batches are skipped."""
     src = Sources(spark, source_dir)
-    store = TableStore(spark, run_folder(spark, "upsert"))
+    store = TableStore(spark, run_folder(spark, "upsert"), fresh=True)
     for ts in batch_times(src.purchases):
         try:
             merge_batch(store, batch_rows(src.purchases, ts), run_key(ts))
@@ -309,7 +312,7 @@ def reload_batch_months(store: TableStore, batch: DataFrame, key_run: str) -> Ma
 def monthly_partition_reload(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stored rows after every batch replaced the months it touches."""
     src = Sources(spark, source_dir)
-    store = TableStore(spark, run_folder(spark, "monthly-reload"))
+    store = TableStore(spark, run_folder(spark, "monthly-reload"), fresh=True)
     for ts in batch_times(src.purchases):
         reload_batch_months(store, batch_rows(src.purchases, ts), run_key(ts))
     return store.read(RELOADED, STAGED_PURCHASES)

@@ -19,7 +19,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -67,9 +67,13 @@ EMPTY = Manifest(version=0, run_key=None, note=None, parts=())
 class TableStore:
     """Tables kept as data folders plus a manifest log, all under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, fresh: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Manifests this store committed or read; the store assumes a single writer.
+        self._known: dict[str, Manifest] = {}
+        # A store over a folder made for this run starts empty: no log needs reading.
+        self._fresh = fresh
 
     def table_path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -79,6 +83,10 @@ class TableStore:
 
     def manifest(self, name: str) -> Manifest:
         """The latest committed manifest (version 0 and no parts if never written)."""
+        if name in self._known:
+            return self._known[name]
+        if self._fresh:
+            return EMPTY
         try:
             log = self.spark.read.schema(LOG_SCHEMA).parquet(self._log_path(name))
         except AnalysisException:
@@ -88,8 +96,10 @@ class TableStore:
         if not rows:
             return EMPTY
         parts = tuple(Part(r.part, r.path, r.rows, r.max_value) for r in rows if r.path is not None)
-        return Manifest(version=rows[0].version, run_key=rows[0].run_key, note=rows[0].note,
-                        parts=parts)
+        m = Manifest(version=rows[0].version, run_key=rows[0].run_key, note=rows[0].note,
+                     parts=parts)
+        self._known[name] = m
+        return m
 
     def history(self, name: str) -> DataFrame:
         """Every committed manifest row, one per (version, part)."""
@@ -119,7 +129,9 @@ class TableStore:
         # One small file, moved into place by the job commit: the table's atomic switch.
         (self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1)
          .write.mode("append").parquet(self._log_path(name)))
-        return Manifest(version, run_key, note, tuple(parts))
+        m = Manifest(version, run_key, note, tuple(parts))
+        self._known[name] = m
+        return m
 
     def _new_folder(self, name: str, version: int) -> str:
         return f"{self.table_path(name)}/data/v{version:06d}-{uuid.uuid4().hex[:8]}"
@@ -131,11 +143,12 @@ class TableStore:
         prev = base if base is not None else self.manifest(name)
         version = prev.version + 1
         folder = self._new_folder(name, version)
-        df.write.mode("errorifexists").parquet(folder)
-        stats_cols = [F.count(F.lit(1)).alias("rows")]
-        stats_cols.append(F.max(track).cast("timestamp_ntz").alias("max_value") if track
-                          else F.lit(None).cast("timestamp_ntz").alias("max_value"))
-        stats = self.spark.read.schema(df.schema).parquet(folder).agg(*stats_cols).first()
+        obs = Observation(f"stats_{uuid.uuid4().hex[:8]}")
+        max_col = (F.max(track).cast("timestamp_ntz") if track
+                   else F.lit(None).cast("timestamp_ntz"))
+        observed = df.observe(obs, F.count(F.lit(1)).alias("rows"), max_col.alias("max_value"))
+        observed.write.mode("errorifexists").parquet(folder)
+        stats = obs.get
         return self._commit(name, version, run_key, note,
                             [Part(WHOLE, folder, stats["rows"], stats["max_value"])])
 
@@ -147,29 +160,33 @@ class TableStore:
         ``df`` must hold the complete new content of the touched parts (with a
         ``part_col`` column naming each row's part) and nothing else. A touched
         part left without rows disappears from the table; untouched parts keep
-        their folders.
+        their folders. Row counts and maxima per part are gathered by the write
+        job itself through observed metrics.
         """
         prev = base if base is not None else self.manifest(name)
         version = prev.version + 1
         folder = self._new_folder(name, version)
-        touched_set = set(touched)
-        kept = [p for p in prev.parts if p.part not in touched_set]
+        touched = sorted(set(touched))
+        kept = [p for p in prev.parts if p.part not in set(touched)]
         new_parts: list[Part] = []
-        if touched_set:
-            df.write.mode("errorifexists").partitionBy(part_col).parquet(folder)
-            data_schema = T.StructType([f for f in df.schema.fields if f.name != part_col])
-            written = self.spark.read.schema(data_schema.add(part_col, T.StringType())) \
-                .option("basePath", folder).parquet(folder)
-            max_col = (F.max(track).cast("timestamp_ntz") if track
-                       else F.lit(None).cast("timestamp_ntz"))
-            stats = (written.groupBy(part_col)
-                     .agg(F.count(F.lit(1)).alias("rows"), max_col.alias("max_value"))
-                     .collect())
-            for r in stats:
-                if r[part_col] not in touched_set:
-                    raise ValueError(f"rows for untouched part {r[part_col]} in {name}")
-                new_parts.append(Part(r[part_col], f"{folder}/{part_col}={r[part_col]}",
-                                      r["rows"], r["max_value"]))
+        if touched:
+            obs = Observation(f"stats_{uuid.uuid4().hex[:8]}")
+            metrics = [F.count_if(~F.col(part_col).isin(touched)).alias("_stray")]
+            for i, part in enumerate(touched):
+                here = F.col(part_col) == F.lit(part)
+                metrics.append(F.count_if(here).alias(f"n{i}"))
+                if track:
+                    metrics.append(F.max(F.when(here, F.col(track))).cast("timestamp_ntz")
+                                   .alias(f"m{i}"))
+            observed = df.observe(obs, *metrics)
+            observed.write.mode("errorifexists").partitionBy(part_col).parquet(folder)
+            stats = obs.get
+            if stats["_stray"]:
+                raise ValueError(f"rows outside the touched parts of {name}")
+            for i, part in enumerate(touched):
+                if stats[f"n{i}"] > 0:
+                    new_parts.append(Part(part, f"{folder}/{part_col}={part}", stats[f"n{i}"],
+                                          stats.get(f"m{i}") if track else None))
         parts = sorted(kept + new_parts, key=lambda p: p.part)
         return self._commit(name, version, run_key, note, parts)
 
