@@ -190,6 +190,22 @@ class TableStore:
         parts = sorted(kept + new_parts, key=lambda p: p.part)
         return self._commit(name, version, run_key, note, parts)
 
+    def append(self, name: str, df: DataFrame, run_key: str, note: str | None = None,
+               track: str | None = None) -> Manifest:
+        """Add ``df`` as a new part named ``run_key``; earlier parts stay as they are."""
+        prev = self.manifest(name)
+        version = prev.version + 1
+        folder = self._new_folder(name, version)
+        obs = Observation(f"stats_{uuid.uuid4().hex[:8]}")
+        max_col = (F.max(track).cast("timestamp_ntz") if track
+                   else F.lit(None).cast("timestamp_ntz"))
+        df.observe(obs, F.count(F.lit(1)).alias("rows"), max_col.alias("max_value")) \
+            .write.mode("errorifexists").parquet(folder)
+        stats = obs.get
+        parts = [p for p in prev.parts if p.part != run_key]
+        parts.append(Part(run_key, folder, stats["rows"], stats["max_value"]))
+        return self._commit(name, version, run_key, note, parts)
+
     def mark_run(self, name: str, run_key: str, note: str | None = None,
                  base: Manifest | None = None) -> Manifest:
         """Commit a new version with unchanged content, recording that a run finished."""
