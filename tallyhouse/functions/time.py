@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -50,3 +52,15 @@ def seconds_between(later: Column, earlier: Column) -> Column:
     """Whole seconds from ``earlier`` to ``later`` (both instants or both wall clock)."""
     return (F.unix_seconds(later.cast("timestamp"))
             - F.unix_seconds(earlier.cast("timestamp"))).cast("long")
+
+
+def ntz_literal(value: dt.datetime) -> Column:
+    """A wall-clock (zone-less) timestamp literal, independent of any time zone setting."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def instant_literal(value: dt.datetime) -> Column:
+    """A UTC instant literal; a naive datetime is read as UTC."""
+    if value.tzinfo is None:
+        value = value.replace(tzinfo=dt.timezone.utc)
+    return F.lit(value).cast("timestamp")

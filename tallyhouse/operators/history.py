@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.quality import check_unique
+from tallyhouse.functions.time import ntz_literal
 
 
 def reject_repeated_keys(current: DataFrame, key: str) -> None:
@@ -63,7 +64,7 @@ def snapshot_check(current: DataFrame, history: DataFrame, key: str, check_cols:
     version if it returns.
     """
     reject_repeated_keys(current, key)
-    stamp = F.lit(as_of).cast("timestamp_ntz")
+    stamp = ntz_literal(as_of)
     changed = ~F.lit(True)
     for c in check_cols:
         changed = changed | ~F.col(f"o.{c}").eqNullSafe(F.col(f"c.{c}"))
@@ -81,7 +82,7 @@ def snapshot_timestamp(current: DataFrame, history: DataFrame, key: str, updated
     nothing changes, whatever the other columns hold.
     """
     reject_repeated_keys(current, key)
-    stamp = F.lit(as_of).cast("timestamp_ntz")
+    stamp = ntz_literal(as_of)
     changed = F.col(f"c.{updated_at}").isNotNull() & (F.col(f"c.{updated_at}")
                                                       > F.col(f"o.{updated_at}"))
     new_from = F.col(f"c.{updated_at}")

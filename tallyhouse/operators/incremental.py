@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from tallyhouse.functions.time import ntz_literal
 
 
 def latest_per_key(df: DataFrame, key: str, version: str) -> DataFrame:
@@ -27,7 +28,7 @@ def high_water_filter(batch: DataFrame, column: str, mark) -> DataFrame:
     """
     if mark is None:
         return batch
-    return batch.where(F.col(column) >= F.lit(mark))
+    return batch.where(F.col(column) >= ntz_literal(mark))
 
 
 def incremental_upsert(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyhouse.functions.text import holds_forbidden
-from tallyhouse.functions.time import SOURCE_OFFSET_HOURS, wall_clock_to_utc
+from tallyhouse.functions.time import (SOURCE_OFFSET_HOURS, instant_literal, ntz_literal,
+                                       wall_clock_to_utc)
 
 DAY_SECONDS = 86_400
 
@@ -42,7 +43,7 @@ def check_forbidden_patterns(df: DataFrame, column: str, output: Sequence[str])
 
 def check_minimum_price(master: DataFrame, limit, as_of) -> DataFrame:
     """Product master rows priced at or below ``limit``; NULL prices are not listed."""
-    stamp = F.lit(as_of).cast("timestamp")
+    stamp = instant_literal(as_of)
     return (master.where(F.col("unit_price") <= F.lit(limit).cast("decimal(25,6)"))
             .select("product_id", "unit_price", stamp.alias("checked_at")))
 
@@ -89,10 +90,10 @@ def source_freshness(df: DataFrame, loaded_at: str, as_of: dt.datetime,
     if this_year_only:
         local = as_of + dt.timedelta(hours=offset_hours)
         start = dt.datetime(local.year, 1, 1)
-        rows = rows.where(F.col(loaded_at) >= F.lit(start).cast("timestamp_ntz"))
+        rows = rows.where(F.col(loaded_at) >= ntz_literal(start))
     newest = rows.agg(F.max(loaded_at).alias("_newest"))
     newest_utc = wall_clock_to_utc("_newest", offset_hours)
-    age = (F.unix_seconds(F.lit(as_of).cast("timestamp")) - F.unix_seconds(newest_utc)).cast("long")
+    age = (F.unix_seconds(instant_literal(as_of)) - F.unix_seconds(newest_utc)).cast("long")
     status = (F.when(F.col("_newest").isNull(), "error")
               .when(age <= warn_after_days * DAY_SECONDS, "pass")
               .when(age <= error_after_days * DAY_SECONDS, "warn")

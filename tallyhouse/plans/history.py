@@ -11,6 +11,7 @@ from tallyhouse.operators.history import snapshot_check, snapshot_timestamp
 from tallyhouse.session import run_folder
 from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.tables import Sources
+from tallyhouse.functions.time import ntz_literal
 
 PRICE_HISTORY = T.StructType([
     T.StructField("product_id", T.LongType()),
@@ -34,7 +35,7 @@ def extract_times(extracts: DataFrame) -> list:
 
 def extract_rows(extracts: DataFrame, ts) -> DataFrame:
     """One catalogue copy with trimmed names."""
-    return (extracts.where(F.col("extracted_at") == F.lit(ts).cast("timestamp_ntz"))
+    return (extracts.where(F.col("extracted_at") == ntz_literal(ts))
             .withColumn("product_name", trim_text("product_name")))
 
 

@@ -17,6 +17,7 @@ from tallyhouse.operators.incremental import latest_per_key
 from tallyhouse.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_small, has_at_most
 from tallyhouse.sources.schemas import PURCHASE_COLUMNS
 from tallyhouse.sources.tables import Sources
+from tallyhouse.functions.time import instant_literal
 
 
 def staged_shoppers(shoppers: DataFrame) -> DataFrame:
@@ -49,7 +50,8 @@ def product_master(products_stg: DataFrame, discounts: DataFrame | None,
     gives a NULL price, rates are not clamped, and a repeated lookup key
     repeats the product.
     """
-    stamp = F.lit(as_of).cast("timestamp")
+    stamp = (instant_literal(as_of) if as_of is not None
+             else F.lit(None).cast("timestamp"))
     if discounts is None:
         priced = products_stg.select("product_id", "product_name",
                                      F.col("list_price").cast(UNIT_PRICE).alias("unit_price"))
@@ -77,7 +79,7 @@ def purchase_fact(purchases7: DataFrame, shoppers_stg: DataFrame, sellers_stg: D
     ``as_of`` is a datetime or a Column. ``broadcast`` gives decisions taken
     earlier (shoppers, sellers, products) so repeated runs skip the size checks.
     """
-    stamp = as_of if not isinstance(as_of, dt.datetime) else F.lit(as_of)
+    stamp = as_of if not isinstance(as_of, dt.datetime) else instant_literal(as_of)
     stamp = stamp.cast("timestamp")
     dims = [shoppers_stg.select(F.col("shopper_id").alias("_s_shopper_id"), "shopper_name"),
             sellers_stg.select(F.col("seller_id").alias("_v_seller_id"), "seller_name"),

@@ -32,6 +32,7 @@ from tallyhouse.session import run_folder
 from tallyhouse.sources.schemas import PURCHASE_COLUMNS, PURCHASE_FACT, STAGED_PURCHASES
 from tallyhouse.sources.store import Manifest, TableStore
 from tallyhouse.sources.tables import Sources
+from tallyhouse.functions.time import ntz_literal
 
 PART = "sale_month"
 STAGED = "staging/stg_purchases"
@@ -50,7 +51,7 @@ def run_key(ts: dt.datetime) -> str:
 
 def batch_rows(purchases: DataFrame, ts: dt.datetime) -> DataFrame:
     """One delivery's rows; the equality is pushed into the Parquet scan."""
-    return purchases.where(F.col("extracted_at") == F.lit(ts).cast("timestamp_ntz"))
+    return purchases.where(F.col("extracted_at") == ntz_literal(ts))
 
 
 def keyed_replace_parts(store: TableStore, name: str, schema: T.StructType, taken: DataFrame,
@@ -84,7 +85,7 @@ def read_from_mark(store: TableStore, name: str, schema: T.StructType, mark) ->
         return store.read(name, schema, m)
     parts = [p.part for p in m.parts
              if p.part != UNDATED and p.max_value is not None and p.max_value >= mark]
-    return store.read(name, schema, m, parts=parts).where(F.col("sold_at") >= F.lit(mark))
+    return store.read(name, schema, m, parts=parts).where(F.col("sold_at") >= ntz_literal(mark))
 
 
 Hook = Callable[[str, str], None]

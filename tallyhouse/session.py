@@ -24,6 +24,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     conf = dict(RECOMMENDED_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf["spark.ui.enabled"] = "false"
+    conf["spark.ui.showConsoleProgress"] = "false"
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -39,12 +40,14 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Written tables, stream checkpoints and checkpointed DataFrames live under
-    it, so every executor and a restarted driver see the same files.
+    it, so every executor and a restarted driver see the same files. A session
+    that names no checkpoint folder uses a folder under its warehouse
+    directory (``spark.sql.warehouse.dir``), the other location it shares.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder for warehouse output")
     sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not root:
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_tallyhouse"
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root.rstrip("/") + "/_rdd_checkpoints")
     return root.rstrip("/")

@@ -74,6 +74,9 @@ class TableStore:
         self._known: dict[str, Manifest] = {}
         # A store over a folder made for this run starts empty: no log needs reading.
         self._fresh = fresh
+        # Called as before_commit(name, version) once a version's data is written and
+        # just before it is committed (for progress reporting or fault injection).
+        self.before_commit = None
 
     def table_path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -123,6 +126,8 @@ class TableStore:
 
     def _commit(self, name: str, version: int, run_key: str | None, note: str | None,
                 parts: list[Part]) -> Manifest:
+        if self.before_commit is not None:
+            self.before_commit(name, version)
         rows = [(version, run_key, p.part, p.path, p.rows, p.max_value, note) for p in parts]
         if not rows:
             rows = [(version, run_key, None, None, 0, None, note)]

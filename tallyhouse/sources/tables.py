@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.session import apply_job_conf
 from tallyhouse.sources.schemas import SOURCES
 
 
@@ -34,6 +35,7 @@ class Sources:
     def __init__(self, spark: SparkSession, source_dir: str):
         self.spark = spark
         self.source_dir = source_dir
+        apply_job_conf(spark)
 
     def __getattr__(self, table: str) -> DataFrame:
         if table in SOURCES:

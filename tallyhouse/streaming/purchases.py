@@ -26,6 +26,7 @@ from tallyhouse.functions.time import seconds_between
 from tallyhouse.operators.incremental import latest_per_key
 from tallyhouse.sources.schemas import PURCHASE_COLUMNS, PURCHASES, STAGED_PURCHASES
 from tallyhouse.sources.store import TableStore
+from tallyhouse.functions.time import ntz_literal
 
 
 def read_purchases_stream(spark: SparkSession, landing_dir: str,
@@ -118,7 +119,7 @@ def stream_daily_seller_revenue(stream: DataFrame, root: str, delay_days: int =
         if seen is not None:
             watermark = seen - dt.timedelta(days=delay_days)
             day_end = F.date_add(F.col("sold_at").cast("date"), 1).cast("timestamp_ntz")
-            rows = rows.where(day_end > F.lit(watermark).cast("timestamp_ntz"))
+            rows = rows.where(day_end > ntz_literal(watermark))
         partial = rows.groupBy(F.col("sold_at").cast("date").alias("sale_date"), "seller_id") \
             .agg(F.sum("amount").alias("revenue"), F.count(F.lit(1)).alias("purchases"))
         merged = (store.read(DAILY, DAILY_SCHEMA, m).unionByName(partial)
