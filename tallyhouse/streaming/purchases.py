@@ -64,14 +64,15 @@ def _run(stream_writer, checkpoint: str) -> None:
 
 # Among differing rows of one key in one delivery, the first in this order wins,
 # so reruns and restarts pick the same row.
-WINNER_ORDER = [F.col("amount").desc_nulls_last(), F.col("quantity").desc_nulls_last(),
-                F.col("sold_at").desc_nulls_last(), F.col("shopper_id").asc_nulls_last(),
-                F.col("seller_id").asc_nulls_last(), F.col("product_id").asc_nulls_last()]
+def winner_order() -> list:
+    return [F.col("amount").desc_nulls_last(), F.col("quantity").desc_nulls_last(),
+            F.col("sold_at").desc_nulls_last(), F.col("shopper_id").asc_nulls_last(),
+            F.col("seller_id").asc_nulls_last(), F.col("product_id").asc_nulls_last()]
 
 
 def one_row_per_key(rows: DataFrame) -> DataFrame:
-    """One row per purchase_id, chosen by ``WINNER_ORDER`` (a window per key, no global sort)."""
-    w = Window.partitionBy("purchase_id").orderBy(*WINNER_ORDER)
+    """One row per purchase_id, chosen by ``winner_order`` (a window per key, no global sort)."""
+    w = Window.partitionBy("purchase_id").orderBy(*winner_order())
     return (rows.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1)
             .select(*PURCHASE_COLUMNS))
 
