@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from tallyhouse.functions.text import holds_forbidden
 from tallyhouse.functions.time import (SOURCE_OFFSET_HOURS, instant_literal, ntz_literal,
                                        wall_clock_to_utc)
+from tallyhouse.sources.literal import literal_rows
 
 DAY_SECONDS = 86_400
 
@@ -137,7 +138,7 @@ def check_summary(spark: SparkSession, checks: Sequence[Check]) -> DataFrame:
         frames.append(agg.select(F.lit(c.name).alias("check_name"),
                                  F.lit(c.severity).alias("severity"), "violations", "_grade"))
     if not frames:
-        return spark.createDataFrame([], SUMMARY_SCHEMA)
+        return literal_rows(spark, [], SUMMARY_SCHEMA)
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)

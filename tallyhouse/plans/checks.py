@@ -14,6 +14,7 @@ from tallyhouse.operators.quality import (Check, check_foreign_keys, check_forbi
 from tallyhouse.plans.models import Warehouse
 from tallyhouse.session import run_folder
 from tallyhouse.sources.store import TableStore
+from tallyhouse.sources.literal import literal_rows
 
 DEFAULT_PRICE_LIMIT = "100.00"
 
@@ -159,7 +160,7 @@ def store_failures(spark: SparkSession, store: TableStore, checks: list[Check])
         m = store.write_whole(f"checks/{c.name}", failing_rows(c), run_key="checks")
         if m.rows > 0:
             stored.append((c.name, m.rows))
-    return spark.createDataFrame(stored, STORED_SCHEMA)
+    return literal_rows(spark, stored, STORED_SCHEMA)
 
 
 def failing_rows(c: Check) -> DataFrame:

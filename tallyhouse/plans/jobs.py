@@ -11,6 +11,7 @@ from tallyhouse.plans import models
 from tallyhouse.plans.layers import LayeredWarehouse, case_sensitive, record_count_column
 from tallyhouse.sources.catalog import truncate_reload, typed_table
 from tallyhouse.sources.schemas import PRODUCTS
+from tallyhouse.sources.literal import literal_rows
 
 
 def stage_shoppers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -161,7 +162,7 @@ def warehouse_run(spark: SparkSession, source_dir: str) -> DataFrame:
     for name in relations:
         df = built.get(name)
         if df is None or isinstance(df, int):
-            counts.append(spark.createDataFrame([(name, df)], RUN_SCHEMA))
+            counts.append(literal_rows(spark, [(name, df)], RUN_SCHEMA))
         else:
             counts.append(df.agg(F.count(F.lit(1)).cast("long").alias("rows"))
                           .select(F.lit(name).alias("relation"), "rows"))

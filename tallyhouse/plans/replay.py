@@ -99,9 +99,9 @@ class IncrementalLoad:
     or after the fact's own mark, joined to the staged dimensions, keyed
     replace, audit times equal to the run's extraction time read as UTC).
 
-    Every table version becomes visible only at its commit, and each commit
-    names its batch, so a restarted load sees which runs finished and redoes
-    only the unfinished one, from the same committed state.
+    A run's new versions of both tables become visible together at one
+    commit, which names its batch, so a restarted load sees which runs
+    finished and redoes only the unfinished one, from the same committed state.
     ``hook(step, run_key)`` is called between steps (for progress reporting).
     """
 
@@ -152,12 +152,14 @@ class IncrementalLoad:
         fact_done = self.store.manifest(FACT).run_key if self.build_fact else None
         for i, ts in enumerate(times):
             key = run_key(ts)
-            if staged_done is None or key > staged_done:
-                self.hook("staging", key)
-                self.run_staging(ts, first=(i == 0))
-            if self.build_fact and (fact_done is None or key > fact_done):
-                self.hook("fact", key)
-                self.run_fact(ts, first=(i == 0))
+            # Both tables of one run commit together, so a stop never splits a run.
+            with self.store.transaction():
+                if staged_done is None or key > staged_done:
+                    self.hook("staging", key)
+                    self.run_staging(ts, first=(i == 0))
+                if self.build_fact and (fact_done is None or key > fact_done):
+                    self.hook("fact", key)
+                    self.run_fact(ts, first=(i == 0))
         return self.fact() if self.build_fact else self.staged()
 
 

@@ -5,6 +5,8 @@ query still reads fails (or, by path, deletes the data first). Each write
 therefore goes to a new data folder, and becomes the table's content only when
 one small manifest file is appended to the table's log. A run that stops
 before that append leaves the previous version intact; its folder is never read.
+The log is one folder for the whole store, so one append can commit new
+versions of several tables at once (a ``transaction``).
 
 A table may be split into parts (calendar months of sale for purchase tables):
 a commit then rewrites only the parts it touches and carries every other part's
@@ -15,15 +17,19 @@ value of a tracked column, so high-water marks come from metadata, not scans.
 
 from __future__ import annotations
 
+import json
 import uuid
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from tallyhouse.sources.literal import literal_rows
 
 LOG_SCHEMA = T.StructType([
+    T.StructField("table", T.StringType()),
     T.StructField("version", T.LongType()),
     T.StructField("run_key", T.StringType()),
     T.StructField("part", T.StringType()),
@@ -36,6 +42,10 @@ LOG_SCHEMA = T.StructType([
 WHOLE = "__whole__"
 
 
+def _json_value(value):
+    return value.isoformat() if hasattr(value, "isoformat") else value
+
+
 @dataclass(frozen=True)
 class Part:
     part: str
@@ -74,15 +84,22 @@ class TableStore:
         self._known: dict[str, Manifest] = {}
         # A store over a folder made for this run starts empty: no log needs reading.
         self._fresh = fresh
-        # Called as before_commit(name, version) once a version's data is written and
-        # just before it is committed (for progress reporting or fault injection).
+        # Called as before_commit(table_names) once the data of new versions is written
+        # and just before they are committed (for progress reporting or fault injection).
         self.before_commit = None
+        self._pending: list | None = None
 
     def table_path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _log_path(self, name: str) -> str:
-        return f"{self.table_path(name)}/_log"
+    def _log_path(self) -> str:
+        return f"{self.root}/_log"
+
+    def _log(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(LOG_SCHEMA).json(self._log_path())
+        except AnalysisException:
+            return None
 
     def manifest(self, name: str) -> Manifest:
         """The latest committed manifest (version 0 and no parts if never written)."""
@@ -90,12 +107,11 @@ class TableStore:
             return self._known[name]
         if self._fresh:
             return EMPTY
-        try:
-            log = self.spark.read.schema(LOG_SCHEMA).parquet(self._log_path(name))
-        except AnalysisException:
+        log = self._log()
+        if log is None:
             return EMPTY
-        latest = log.where(F.col("version") == log.agg(F.max("version")).scalar())
-        rows = latest.collect()
+        mine = log.where(F.col("table") == name)
+        rows = mine.where(F.col("version") == mine.agg(F.max("version")).scalar()).collect()
         if not rows:
             return EMPTY
         parts = tuple(Part(r.part, r.path, r.rows, r.max_value) for r in rows if r.path is not None)
@@ -105,11 +121,11 @@ class TableStore:
         return m
 
     def history(self, name: str) -> DataFrame:
-        """Every committed manifest row, one per (version, part)."""
-        try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(self._log_path(name))
-        except AnalysisException:
-            return self.spark.createDataFrame([], LOG_SCHEMA)
+        """Every committed manifest row of one table, one per (version, part)."""
+        log = self._log()
+        if log is None:
+            return literal_rows(self.spark, [], LOG_SCHEMA)
+        return log.where(F.col("table") == name)
 
     def exists(self, name: str) -> bool:
         return self.manifest(name).version > 0
@@ -121,23 +137,55 @@ class TableStore:
         chosen = [p for p in m.parts if parts is None or p.part in parts]
         paths = [p.path for p in chosen if p.rows > 0]
         if not paths:
-            return self.spark.createDataFrame([], schema)
+            return literal_rows(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
     def _commit(self, name: str, version: int, run_key: str | None, note: str | None,
                 parts: list[Part]) -> Manifest:
-        if self.before_commit is not None:
-            self.before_commit(name, version)
-        rows = [(version, run_key, p.part, p.path, p.rows, p.max_value, note) for p in parts]
-        if not rows:
-            rows = [(version, run_key, None, None, 0, None, note)]
-        # One small file, moved into place by the job commit: the table's atomic switch.
-        (self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1)
-         .write.mode("append").parquet(self._log_path(name)))
         m = Manifest(version, run_key, note, tuple(parts))
+        rows = [(name, version, run_key, p.part, p.path, p.rows, p.max_value, note) for p in parts]
+        if not rows:
+            rows = [(name, version, run_key, None, None, 0, None, note)]
+        if self._pending is not None:
+            self._pending.append((name, m, rows))
+            self._known[name] = m
+            return m
+        self._append([name], rows)
         self._known[name] = m
         return m
 
+    def _append(self, names: list[str], rows: list[tuple]) -> None:
+        if self.before_commit is not None:
+            self.before_commit(names)
+        # One small file of JSON lines, moved into place by the job commit: the atomic
+        # switch. A single text literal keeps this write as cheap as a write can be.
+        names_ = [f.name for f in LOG_SCHEMA.fields]
+        text = "\n".join(json.dumps({k: _json_value(v) for k, v in zip(names_, r)}) for r in rows)
+        (self.spark.range(1).select(F.lit(text).alias("value"))
+         .write.mode("append").text(self._log_path()))
+
+    @contextmanager
+    def transaction(self):
+        """Commit every version written inside the block together, in one log append.
+
+        If the block raises, nothing of it is committed and the tables keep
+        their previous versions.
+        """
+        if self._pending is not None:
+            yield self
+            return
+        self._pending = []
+        before = dict(self._known)
+        try:
+            yield self
+            pending, self._pending = self._pending, None
+            if pending:
+                self._append([n for n, _, _ in pending], [r for _, _, rows in pending for r in rows])
+        except BaseException:
+            self._pending = None
+            self._known = before
+            raise
+
     def _new_folder(self, name: str, version: int) -> str:
         return f"{self.table_path(name)}/data/v{version:06d}-{uuid.uuid4().hex[:8]}"
 
@@ -165,8 +213,7 @@ class TableStore:
         ``df`` must hold the complete new content of the touched parts (with a
         ``part_col`` column naming each row's part) and nothing else. A touched
         part left without rows disappears from the table; untouched parts keep
-        their folders. Row counts and maxima per part are gathered by the write
-        job itself through observed metrics.
+        their folders.
         """
         prev = base if base is not None else self.manifest(name)
         version = prev.version + 1
@@ -175,23 +222,22 @@ class TableStore:
         kept = [p for p in prev.parts if p.part not in set(touched)]
         new_parts: list[Part] = []
         if touched:
-            obs = Observation(f"stats_{uuid.uuid4().hex[:8]}")
-            metrics = [F.count_if(~F.col(part_col).isin(touched)).alias("_stray")]
-            for i, part in enumerate(touched):
-                here = F.col(part_col) == F.lit(part)
-                metrics.append(F.count_if(here).alias(f"n{i}"))
-                if track:
-                    metrics.append(F.max(F.when(here, F.col(track))).cast("timestamp_ntz")
-                                   .alias(f"m{i}"))
-            observed = df.observe(obs, *metrics)
-            observed.write.mode("errorifexists").partitionBy(part_col).parquet(folder)
-            stats = obs.get
-            if stats["_stray"]:
-                raise ValueError(f"rows outside the touched parts of {name}")
-            for i, part in enumerate(touched):
-                if stats[f"n{i}"] > 0:
-                    new_parts.append(Part(part, f"{folder}/{part_col}={part}", stats[f"n{i}"],
-                                          stats.get(f"m{i}") if track else None))
+            df.write.mode("errorifexists").partitionBy(part_col).parquet(folder)
+            # Part statistics from the written folder: the part column comes from the
+            # folder names, so only the tracked column is read.
+            data_cols = [f for f in df.schema.fields if f.name != part_col]
+            written = self.spark.read.schema(
+                T.StructType(data_cols + [T.StructField(part_col, T.StringType())])) \
+                .option("basePath", folder).parquet(folder)
+            max_col = (F.max(track).cast("timestamp_ntz") if track
+                       else F.lit(None).cast("timestamp_ntz"))
+            stats = written.groupBy(part_col).agg(F.count(F.lit(1)).alias("rows"),
+                                                  max_col.alias("max_value")).collect()
+            for r in stats:
+                if r[part_col] not in set(touched):
+                    raise ValueError(f"rows outside the touched parts of {name}")
+                new_parts.append(Part(r[part_col], f"{folder}/{part_col}={r[part_col]}",
+                                      r["rows"], r["max_value"]))
         parts = sorted(kept + new_parts, key=lambda p: p.part)
         return self._commit(name, version, run_key, note, parts)
 

@@ -41,7 +41,7 @@ def test_a_stop_before_commit_leaves_the_previous_version(spark):
     df = spark.createDataFrame([(1,)], "k bigint")
     store.write_whole("t", df, run_key="first")
 
-    def stop(name, version):
+    def stop(names):
         raise RuntimeError("stop")
 
     store.before_commit = stop
@@ -58,3 +58,19 @@ def test_rows_outside_touched_parts_are_rejected(spark):
         store.write_parts("t", rows(spark, [(1, None, "x")]), "part", ["a"], run_key="r")
     assert store.manifest("t").version == 0
     assert store.read("t", rows(spark, []).drop("part").schema).where(F.lit(True)).count() == 0
+
+
+def test_a_transaction_commits_tables_together_or_not_at_all(spark):
+    root = tempfile.mkdtemp(prefix="store-")
+    store = TableStore(spark, root, fresh=True)
+    one = spark.createDataFrame([(1,)], "k bigint")
+    with store.transaction():
+        store.write_whole("a", one, run_key="r1")
+        store.write_whole("b", one, run_key="r1")
+    with pytest.raises(RuntimeError):
+        with store.transaction():
+            store.write_whole("a", spark.createDataFrame([(2,)], "k bigint"), run_key="r2")
+            raise RuntimeError("stop mid-run")
+    reopened = TableStore(spark, root)
+    assert reopened.manifest("a").run_key == "r1" and reopened.manifest("b").run_key == "r1"
+    assert store.manifest("a").run_key == "r1"
