@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyhouse.functions.text import holds_forbidden
-from tallyhouse.functions.time import (SOURCE_OFFSET_HOURS, instant_literal, ntz_literal,
-                                       wall_clock_to_utc)
+from tallyhouse.functions.time import (SOURCE_OFFSET_HOURS, instant_literal, utc_to_wall_clock,
+                                       wall_clock_to_utc, year_start)
 from tallyhouse.sources.literal import literal_rows
 
 DAY_SECONDS = 86_400
@@ -89,9 +89,9 @@ def source_freshness(df: DataFrame, loaded_at: str, as_of: dt.datetime,
     """
     rows = df
     if this_year_only:
-        local = as_of + dt.timedelta(hours=offset_hours)
-        start = dt.datetime(local.year, 1, 1)
-        rows = rows.where(F.col(loaded_at) >= ntz_literal(start))
+        # 1 January of as_of's year, on the source's wall clock.
+        start = year_start(utc_to_wall_clock(instant_literal(as_of), offset_hours))
+        rows = rows.where(F.col(loaded_at) >= start.cast("timestamp_ntz"))
     newest = rows.agg(F.max(loaded_at).alias("_newest"))
     newest_utc = wall_clock_to_utc("_newest", offset_hours)
     age = (F.unix_seconds(instant_literal(as_of)) - F.unix_seconds(newest_utc)).cast("long")

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import discounted_price
-from tallyhouse.functions.text import FORBIDDEN_KEYWORDS, forbidden_pattern, regex_position
+from tallyhouse.functions.money import discounted_price, line_total
+from tallyhouse.functions.text import forbidden_pattern, regex_position
 from tallyhouse.functions.time import month_start, wall_clock_to_utc
 from tallyhouse.operators.aggregate import (column_values, rank_all, top_k_per_group,
                                             top_k_ranked)
@@ -169,8 +169,7 @@ def price_at_sale_time(spark: SparkSession, source_dir: str) -> DataFrame:
 def amount_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current purchases whose amount differs from quantity times the price in force."""
     priced = price_at_sale_time(spark, source_dir)
-    expected = (F.col("quantity").cast("decimal(10,0)") * F.col("price_in_force")) \
-        .cast("decimal(28,2)")
+    expected = line_total("quantity", "price_in_force")
     return (priced.where(F.col("quantity").isNotNull() & F.col("price_in_force").isNotNull())
             .withColumn("expected", expected)
             .where(F.col("expected") != F.col("amount"))
@@ -229,5 +228,3 @@ def clip_names_to_width(spark: SparkSession, source_dir: str, width: int = 50) -
         out = out.unionByName(f)
     return out
 
-
-KEYWORDS = FORBIDDEN_KEYWORDS

@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from tallyhouse.functions.time import seconds_between
 from tallyhouse.operators.incremental import latest_per_key
+from tallyhouse.plans.replay import keyed_replace_parts
 from tallyhouse.sources.schemas import PURCHASE_COLUMNS, PURCHASES, STAGED_PURCHASES
 from tallyhouse.sources.store import TableStore
 from tallyhouse.functions.time import ntz_literal
@@ -83,18 +84,16 @@ def stream_purchase_upsert(stream: DataFrame, root: str) -> DataFrame:
     """Keep the row of each purchase_id's latest extraction in a keyed table.
 
     Within a micro-batch the latest extraction per key wins (exact repeats
-    count once, differing rows of one delivery: any one); the table then takes
-    the new rows by keyed replace. Late rows update their key.
+    count once; among differing rows of one delivery a fixed order picks one);
+    the table, split by month of sale, then takes the new rows by keyed
+    replace, rewriting only the months they touch. Late rows update their key.
     """
     spark = stream.sparkSession
     store = TableStore(spark, root)
 
     def apply(batch: DataFrame, key: str) -> None:
         rows = one_row_per_key(latest_per_key(batch, "purchase_id", "extracted_at"))
-        current = store.read(UPSERTED, STAGED_PURCHASES)
-        keys = rows.select("purchase_id")
-        merged = current.join(keys, "purchase_id", "left_anti").unionByName(rows)
-        store.write_whole(UPSERTED, merged, run_key=key)
+        keyed_replace_parts(store, UPSERTED, STAGED_PURCHASES, rows, "purchase_id", key)
 
     _run(stream.writeStream.foreachBatch(_once_per_epoch(store, UPSERTED, apply)),
          f"{root}/_checkpoints/upsert")
