@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyhouse.functions.money import discounted_price, line_total
-from tallyhouse.functions.text import forbidden_pattern, regex_position
+from tallyhouse.functions.text import clip_text, forbidden_pattern, regex_position
 from tallyhouse.functions.time import month_start, wall_clock_to_utc
 from tallyhouse.operators.aggregate import (column_values, rank_all, top_k_per_group,
                                             top_k_ranked)
@@ -213,14 +214,14 @@ def product_name_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     return column_values(master, "product_name").select("product_name", "n", "position")
 
 
-def clip_names_to_width(spark: SparkSession, source_dir: str, width: int = 50) -> DataFrame:
+def clipped_names(spark: SparkSession, source_dir: str, width: int = 50) -> DataFrame:
     """Raw dimension names cut to ``width`` code points, flagging those that were longer."""
     src = Warehouse(spark, source_dir).src
     parts = [(src.shoppers, "shoppers", "shopper_id", "shopper_name"),
              (src.sellers, "sellers", "seller_id", "seller_name"),
              (src.products, "products", "product_id", "product_name")]
     frames = [df.select(F.lit(label).alias("source"), F.col(key).alias("id"),
-                        F.substring(name, 1, width).alias("name"),
+                        clip_text(name, width).alias("name"),
                         F.coalesce(F.length(name) > width, F.lit(False)).alias("clipped"))
               for df, label, key, name in parts]
     out = frames[0]
@@ -228,3 +229,22 @@ def clip_names_to_width(spark: SparkSession, source_dir: str, width: int = 50) -
         out = out.unionByName(f)
     return out
 
+
+def clip_names_to_width(spark: SparkSession, source_dir: str, width: int = 50) -> DataFrame:
+    """Load dimension names into a table with a declared VARCHAR(width) column.
+
+    Spark enforces the declared length on write, so longer names are clipped
+    first and flagged; the job returns the table's rows.
+    """
+    from tallyhouse.plans.layers import LayeredWarehouse
+    from tallyhouse.sources.catalog import typed_table
+    wh = LayeredWarehouse(spark, source_dir)
+    schema = T.StructType([T.StructField("source", T.StringType()),
+                           T.StructField("id", T.LongType()),
+                           T.StructField("name", T.VarcharType(width)),
+                           T.StructField("clipped", T.BooleanType())])
+    table = typed_table(spark, wh.database("staging"), "dimension_names", schema,
+                        location=f"{wh.root}/staging/dimension_names",
+                        comment=f"Dimension names clipped to {width} characters")
+    clipped_names(spark, source_dir, width).write.insertInto(table, overwrite=True)
+    return spark.table(table)
