@@ -1,8 +1,9 @@
-"""Reference SQL of the queries whose result plain SQL can state.
+"""Expected results, as SQL, of the jobs whose result plain SQL can state.
 
 Each ``sql/<name>.sql`` file is a DuckDB query over the source tables
 registered as views under their own names; the test-suite compares each job
-with it. ``:as_of`` placeholders stand for the run time.
+with it. Where a job takes the run time by default, the SQL uses the same rule:
+the latest extraction time of the purchases feed.
 """
 
 from __future__ import annotations
