@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.session import shared_root
+
 
 def identity_keys(df: DataFrame, key: str, start_after: int, order_by: Sequence[str]) -> DataFrame:
     """Number the rows start_after + 1, start_after + 2, ... in ``order_by`` order.
@@ -19,9 +21,7 @@ def identity_keys(df: DataFrame, key: str, start_after: int, order_by: Sequence[
     whose lower 33 bits count the records of a partition.
     Give a unique ``order_by`` for keys that do not depend on partitioning.
     """
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        raise RuntimeError("set spark.checkpoint.dir before assigning identity keys")
+    shared_root(df.sparkSession)  # checkpoints go to the shared folder
     ordered = df.orderBy(*[F.col(c).asc_nulls_last() for c in order_by]) \
         .withColumn("_pid", F.spark_partition_id())
     fixed = ordered.checkpoint(eager=True)

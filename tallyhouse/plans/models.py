@@ -67,7 +67,7 @@ def product_master(products_stg: DataFrame, discounts: DataFrame | None,
     return priced.withColumns({"inserted_at": stamp, "updated_at": stamp})
 
 
-def purchase_fact(purchases7: DataFrame, shoppers_stg: DataFrame, sellers_stg: DataFrame,
+def purchase_fact(purchases7: DataFrame, shoppers_stg: DataFrame | None, sellers_stg: DataFrame,
                   products_stg: DataFrame, as_of,
                   broadcast: tuple[bool, bool, bool] | None = None) -> DataFrame:
     """Purchases left-joined to the staged dimensions, with audit times.
@@ -78,20 +78,29 @@ def purchase_fact(purchases7: DataFrame, shoppers_stg: DataFrame, sellers_stg: D
     shuffle unless small, with adaptive execution splitting skewed keys.
     ``as_of`` is a datetime or a Column. ``broadcast`` gives decisions taken
     earlier (shoppers, sellers, products) so repeated runs skip the size checks.
+    With ``shoppers_stg`` None the shopper join is left out and shopper_name is
+    NULL: for reports that do not use it. Shopper keys are unique, so the join
+    never changes the row count and leaving it out changes nothing else.
     """
     stamp = as_of if not isinstance(as_of, dt.datetime) else instant_literal(as_of)
     stamp = stamp.cast("timestamp")
-    dims = [shoppers_stg.select(F.col("shopper_id").alias("_s_shopper_id"), "shopper_name"),
+    dims = [shoppers_stg.select(F.col("shopper_id").alias("_s_shopper_id"), "shopper_name")
+            if shoppers_stg is not None else None,
             sellers_stg.select(F.col("seller_id").alias("_v_seller_id"), "seller_name"),
             products_stg.select(F.col("product_id").alias("_p_product_id"), "product_name",
                                 F.col("list_price").alias("unit_price"))]
     if broadcast is None:
-        shoppers, sellers, products = [broadcast_if_small(d) for d in dims]
+        shoppers, sellers, products = [broadcast_if_small(d) if d is not None else None
+                                       for d in dims]
     else:
-        shoppers, sellers, products = [F.broadcast(d) if b else d
+        shoppers, sellers, products = [F.broadcast(d) if b and d is not None else d
                                        for d, b in zip(dims, broadcast)]
-    joined = (purchases7
-              .join(shoppers, F.col("shopper_id") == F.col("_s_shopper_id"), "left")
+    joined = purchases7
+    if shoppers is not None:
+        joined = joined.join(shoppers, F.col("shopper_id") == F.col("_s_shopper_id"), "left")
+    else:
+        joined = joined.withColumn("shopper_name", F.lit(None).cast("string"))
+    joined = (joined
               .join(sellers, F.col("seller_id") == F.col("_v_seller_id"), "left")
               .join(products, F.col("product_id") == F.col("_p_product_id"), "left"))
     return joined.select(
@@ -125,9 +134,11 @@ class Warehouse:
     def current(self) -> DataFrame:
         return current_state(self.src.purchases)
 
-    def fact(self, as_of=None) -> DataFrame:
+    def fact(self, as_of=None, shopper_names: bool = True) -> DataFrame:
+        """The purchase fact over the current source state; without shopper names if not needed."""
         stamp = as_of if as_of is not None else F.lit(None)
-        return purchase_fact(staged_purchases(self.current()), self.shoppers(), self.sellers(),
+        return purchase_fact(staged_purchases(self.current()),
+                             self.shoppers() if shopper_names else None, self.sellers(),
                              self.products(), stamp)
 
     def product_master(self, as_of, with_discounts: bool = True) -> DataFrame:
@@ -135,10 +146,10 @@ class Warehouse:
                               as_of)
 
 
-def broadcast_decisions(shoppers_stg: DataFrame, sellers_stg: DataFrame,
+def broadcast_decisions(shoppers_stg: DataFrame | None, sellers_stg: DataFrame,
                         products_stg: DataFrame) -> tuple[bool, bool, bool]:
     """Which staged dimensions are small enough to broadcast to every task."""
-    return tuple(has_at_most(d, BROADCAST_MAX_ROWS)
+    return tuple(d is not None and has_at_most(d, BROADCAST_MAX_ROWS)
                  for d in (shoppers_stg, sellers_stg, products_stg))
 
 

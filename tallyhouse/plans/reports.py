@@ -29,14 +29,14 @@ def top_sellers(fact: DataFrame, k: int = 3) -> DataFrame:
 
 def top3_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
     """The three sellers with the most revenue in the purchase fact, ranked 1 to 3."""
-    fact = Warehouse(spark, source_dir).fact()
+    fact = Warehouse(spark, source_dir).fact(shopper_names=False)
     return top_sellers(fact, 3).select("seller_id", "seller_name", "revenue", "rank")
 
 
 def seller_revenue_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every seller group of the fact with a distinct rank by revenue."""
-    ranked = rank_all(seller_revenue(Warehouse(spark, source_dir).fact()), "revenue",
-                      SELLER_GROUP)
+    fact = Warehouse(spark, source_dir).fact(shopper_names=False)
+    ranked = rank_all(seller_revenue(fact), "revenue", SELLER_GROUP)
     return ranked.select("rank", "seller_id", "seller_name", "revenue")
 
 
@@ -49,14 +49,15 @@ def daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def monthly_revenue_by_seller(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue and purchase count per calendar month of sale and seller group."""
-    fact = Warehouse(spark, source_dir).fact()
+    fact = Warehouse(spark, source_dir).fact(shopper_names=False)
     return (fact.groupBy(month_start("sold_at").alias("month"), *SELLER_GROUP)
             .agg(F.sum("amount").alias("revenue"), F.count(F.lit(1)).alias("purchases")))
 
 
 def top3_sellers_per_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per month of sale, the three seller groups with the most revenue."""
-    fact = Warehouse(spark, source_dir).fact().where(F.col("sold_at").isNotNull())
+    fact = Warehouse(spark, source_dir).fact(shopper_names=False) \
+        .where(F.col("sold_at").isNotNull())
     monthly = (fact.groupBy(month_start("sold_at").alias("month"), *SELLER_GROUP)
                .agg(F.sum("amount").alias("revenue")))
     best = top_k_per_group(monthly, ["month"], "revenue", 3, SELLER_GROUP)
@@ -65,7 +66,7 @@ def top3_sellers_per_month(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def revenue_by_seller_product(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue, quantity and purchase count per seller and product group of the fact."""
-    fact = Warehouse(spark, source_dir).fact()
+    fact = Warehouse(spark, source_dir).fact(shopper_names=False)
     return (fact.groupBy("seller_id", "seller_name", "product_id", "product_name")
             .agg(F.sum("amount").alias("revenue"),
                  F.sum(F.col("quantity").cast("long")).alias("quantity"),
