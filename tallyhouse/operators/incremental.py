@@ -12,12 +12,16 @@ from tallyhouse.functions.time import ntz_literal
 def latest_per_key(df: DataFrame, key: str, version: str) -> DataFrame:
     """Rows of each key's latest ``version`` value, repeats included.
 
-    One shuffle on the key; the window keeps every row tied at the maximum.
+    The latest version per key is an aggregate (partial per task, so a hot
+    key reduces to one row per task before the shuffle) joined back on key and
+    version. Unlike a window over the key, the join lets adaptive execution
+    split a key that holds a large share of the rows across several tasks.
+    NULL keys form one group, as in a grouping.
     """
-    w = Window.partitionBy(key)
-    return (df.withColumn("_latest", F.max(version).over(w))
-              .where(F.col(version) == F.col("_latest"))
-              .drop("_latest"))
+    latest = df.groupBy(key).agg(F.max(version).alias("_latest_version")) \
+        .withColumnRenamed(key, "_latest_key")
+    cond = df[key].eqNullSafe(latest["_latest_key"]) & (df[version] == latest["_latest_version"])
+    return df.join(latest, cond, "left_semi")
 
 
 def high_water_filter(batch: DataFrame, column: str, mark) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyhouse.functions.time import UNDATED, month_key
-from tallyhouse.operators.incremental import conflicting_keys, high_water_filter
+from tallyhouse.operators.incremental import conflicting_keys, high_water_filter, latest_per_key
 from tallyhouse.plans import models
 from tallyhouse.session import run_folder
 from tallyhouse.sources.schemas import PURCHASE_COLUMNS, PURCHASE_FACT, STAGED_PURCHASES
@@ -206,10 +206,7 @@ def replayed_intake(purchases: DataFrame) -> DataFrame:
 def replayed_staging(purchases: DataFrame) -> DataFrame:
     """Staged purchases after every run: each key's taken rows from its last taking run."""
     taken = replayed_intake(purchases).where("taken")
-    w = Window.partitionBy("purchase_id")
-    return (taken.withColumn("_last", F.max("extracted_at").over(w))
-            .where(F.col("extracted_at") == F.col("_last"))
-            .select(*PURCHASE_COLUMNS))
+    return latest_per_key(taken, "purchase_id", "extracted_at").select(*PURCHASE_COLUMNS)
 
 
 def batch_load_marks(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -63,21 +63,21 @@ def _run(stream_writer, checkpoint: str) -> None:
 
 # ---- keyed upsert -------------------------------------------------------------
 
-# Among differing rows of one key in one delivery, the first in this order wins,
-# so reruns and restarts pick the same row.
-def winner_order() -> list:
-    return [F.col("amount").desc_nulls_last(), F.col("quantity").desc_nulls_last(),
-            F.col("sold_at").desc_nulls_last(), F.col("shopper_id").asc_nulls_last(),
-            F.col("seller_id").asc_nulls_last(), F.col("product_id").asc_nulls_last()]
+UPSERTED = "stream/purchases_latest"
 
 
 def one_row_per_key(rows: DataFrame) -> DataFrame:
-    """One row per purchase_id, chosen by ``winner_order`` (a window per key, no global sort)."""
-    w = Window.partitionBy("purchase_id").orderBy(*winner_order())
-    return (rows.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1)
-            .select(*PURCHASE_COLUMNS))
+    """One row per purchase_id: among differing rows the largest amount wins, then quantity,
+    then sale time (NULLs losing each), then the smallest shopper, seller and product keys.
 
-UPSERTED = "stream/purchases_latest"
+    An aggregate with ``max_by`` over an ordering struct, so a hot key costs one
+    partial row per task; negated keys make "smallest first, NULL last" a maximum.
+    """
+    values = F.struct(*[F.col(c) for c in PURCHASE_COLUMNS if c != "purchase_id"])
+    order = F.struct(F.col("amount"), F.col("quantity"), F.col("sold_at"),
+                     -F.col("shopper_id"), -F.col("seller_id"), -F.col("product_id"))
+    picked = rows.groupBy("purchase_id").agg(F.max_by(values, order).alias("_row"))
+    return picked.select("purchase_id", "_row.*").select(*PURCHASE_COLUMNS)
 
 
 def stream_purchase_upsert(stream: DataFrame, root: str) -> DataFrame:
