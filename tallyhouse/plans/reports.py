@@ -249,3 +249,45 @@ def clip_names_to_width(spark: SparkSession, source_dir: str, width: int = 50) -
                         comment=f"Dimension names clipped to {width} characters")
     clipped_names(spark, source_dir, width).write.insertInto(table, overwrite=True)
     return spark.table(table)
+
+
+def price_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every list-price change of a product between consecutive catalogue copies holding it.
+
+    One row per change: the copy where the new price appears, the previous and
+    new price, and the relative change (NULL when the old price is 0). The
+    window runs per product over the catalogue history, a few rows each.
+    """
+    extracts = Warehouse(spark, source_dir).src.product_extracts
+    w = Window.partitionBy("product_id").orderBy("extracted_at")
+    with_prev = extracts.select(
+        "product_id", "extracted_at", F.col("list_price").alias("new_price"),
+        F.lag("list_price").over(w).alias("old_price"),
+        F.lag("extracted_at").over(w).alias("previous_copy"))
+    changed = with_prev.where(F.col("previous_copy").isNotNull()
+                              & ~F.col("old_price").eqNullSafe(F.col("new_price")))
+    ratio = F.when(F.col("old_price") != 0,
+                   F.round((F.col("new_price") - F.col("old_price")) / F.col("old_price"), 6)
+                   .cast("double"))
+    return changed.select("product_id", "previous_copy", "extracted_at", "old_price",
+                          "new_price", ratio.alias("relative_change"))
+
+
+def seller_price_leakage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per seller: revenue charged against quantity times the list price in force on the sale date.
+
+    Only current purchases with a quantity and a price in force count.
+    ``leakage`` is expected minus charged (positive when sold below list price).
+    """
+    wh = Warehouse(spark, source_dir)
+    current = wh.current().select("purchase_id", "sold_at", "seller_id", "product_id",
+                                  "quantity", "amount")
+    priced = with_price_in_force(current, wh.src.product_extracts) \
+        .where(F.col("quantity").isNotNull() & F.col("price_in_force").isNotNull())
+    expected = line_total("quantity", "price_in_force")
+    return (priced.groupBy("seller_id")
+            .agg(F.count(F.lit(1)).alias("purchases"),
+                 F.sum("amount").alias("charged"),
+                 F.sum(expected).alias("expected"),
+                 F.count_if(expected != F.col("amount")).alias("mismatched"))
+            .withColumn("leakage", (F.col("expected") - F.col("charged")).cast("decimal(38,2)")))
