@@ -8,7 +8,6 @@ import re
 import tempfile
 from decimal import Decimal
 
-import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,17 +29,19 @@ NOTES = ["a + b", "DrOp", "Walter", "reunion", "0.15", "promoção", "select", "
 
 
 def brute_position(text):
-    """First 1-based code-point index where a forbidden character or keyword starts."""
+    """First 1-based code-point index where a forbidden character or keyword starts.
+
+    Keywords match in any ASCII letter case only; accented or other look-alike
+    letters never fold into them.
+    """
     if text is None:
         return None
-    for i in range(len(text)):
-        if text[i] in FORBIDDEN_CHARACTERS:
+    for i, ch in enumerate(text):
+        if ch in FORBIDDEN_CHARACTERS:
             return i + 1
-        rest = text[i:]
-        for w in FORBIDDEN_KEYWORDS:
-            if len(rest) >= len(w) and all(a.lower() == b for a, b in zip(rest[:len(w)], w)
-                                           if a.isascii()) and rest[:len(w)].isascii() \
-                    and rest[:len(w)].lower() == w:
+        for word in FORBIDDEN_KEYWORDS:
+            piece = text[i:i + len(word)]
+            if piece.isascii() and piece.lower() == word:
                 return i + 1
     return 0
 
