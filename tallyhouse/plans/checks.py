@@ -156,10 +156,12 @@ def store_failures(spark: SparkSession, store: TableStore, checks: list[Check])
     Returns one row per check that stored rows, with the count written.
     """
     stored = []
-    for c in checks:
-        m = store.write_whole(f"checks/{c.name}", failing_rows(c), run_key="checks")
-        if m.rows > 0:
-            stored.append((c.name, m.rows))
+    # All failure tables of one evaluation switch together, in one commit.
+    with store.transaction():
+        for c in checks:
+            m = store.write_whole(f"checks/{c.name}", failing_rows(c), run_key="checks")
+            if m.rows > 0:
+                stored.append((c.name, m.rows))
     return literal_rows(spark, stored, STORED_SCHEMA)
 
 

@@ -58,3 +58,21 @@ def test_history_intervals_never_overlap(spark, job):
     assert bad.count() == 0
     assert h.where(F.col("valid_to").isNotNull() & (F.col("valid_to") <= F.col("valid_from"))) \
         .count() == 0
+
+
+def test_stored_failures_hold_each_checks_rows(spark):
+    from tallyhouse.plans.checks import CheckSuite, store_failures
+    from tallyhouse.operators.quality import check_summary
+    from tallyhouse.sources.store import TableStore
+    folder = data_dir("odd")
+    suite = CheckSuite(spark, folder)
+    store = TableStore(spark, tempfile.mkdtemp(prefix="failures-"), fresh=True)
+    stored = dict(store_failures(spark, store, suite.checks()).collect())
+    summary = {r.check_name: r for r in check_summary(spark, suite.checks()).collect()}
+    assert stored == {name: r.violations for name, r in summary.items() if r.violations > 0}
+    orphans = suite.orphan_purchases()
+    kept = store.read("checks/orphan_purchases", orphans.schema)
+    assert sorted(kept.collect()) == sorted(orphans.collect())
+    # A second evaluation replaces the first copies rather than adding to them.
+    store_failures(spark, store, suite.checks())
+    assert store.read("checks/orphan_purchases", orphans.schema).count() == orphans.count()
