@@ -12,16 +12,23 @@ from tallyhouse.functions.time import ntz_literal
 def latest_per_key(df: DataFrame, key: str, version: str) -> DataFrame:
     """Rows of each key's latest ``version`` value, repeats included.
 
-    The latest version per key is an aggregate (partial per task, so a hot
-    key reduces to one row per task before the shuffle) joined back on key and
-    version. Unlike a window over the key, the join lets adaptive execution
-    split a key that holds a large share of the rows across several tasks.
+    The latest version per key is an aggregate (partial per task, so a hot key
+    reduces to one row per task before the shuffle). The rows are then kept by
+    a semi-join on the key alone, with the version compared in the join
+    condition, so the aggregate's partitioning is reused and only the key's
+    one-row side is hashed. Unlike a window over the key, that join lets
+    adaptive execution split a key that holds a large share of the rows.
     NULL keys form one group, as in a grouping.
     """
-    latest = df.groupBy(key).agg(F.max(version).alias("_latest_version")) \
-        .withColumnRenamed(key, "_latest_key")
-    cond = df[key].eqNullSafe(latest["_latest_key"]) & (df[version] == latest["_latest_version"])
-    return df.join(latest, cond, "left_semi")
+    keyed = df.where(F.col(key).isNotNull())
+    latest = (keyed.groupBy(key).agg(F.max(version).alias("_latest_version"))
+              .withColumnRenamed(key, "_latest_key"))
+    # The maximum is the only version >= itself, so ">=" keeps exactly the latest rows.
+    cond = (keyed[key] == latest["_latest_key"]) & (keyed[version] >= latest["_latest_version"])
+    kept = keyed.join(latest.hint("shuffle_hash"), cond, "left_semi")
+    unkeyed = df.where(F.col(key).isNull())
+    newest_unkeyed = unkeyed.agg(F.max(version)).scalar()
+    return kept.unionByName(unkeyed.where(F.col(version) == newest_unkeyed))
 
 
 def high_water_filter(batch: DataFrame, column: str, mark) -> DataFrame:
