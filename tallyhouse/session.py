@@ -7,13 +7,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job assumes: UTC session clock, adaptive execution with skew
-# handling, and Arrow for the few pandas steps.
+# handling, Arrow for the few pandas steps, and a state store that spills to
+# local disk (the dedup stream keeps every distinct row it has seen).
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
