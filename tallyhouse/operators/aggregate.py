@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.identity import identity_keys
+
 # Most pivot columns a report may have; the list of values is collected to the driver.
 PIVOT_MAX_COLUMNS = 10_000
 
@@ -58,11 +60,11 @@ def rank_all(df: DataFrame, measure: str, tie_break: Sequence[str],
              rank_col: str = "rank") -> DataFrame:
     """Distinct 1-based ranks over every row, by measure descending then the tie-break columns.
 
-    Meant for aggregated inputs with one row per group of a bounded dimension
-    (sellers): the ranking window is global, so all groups meet in one task.
+    Numbered like identity keys: a parallel range sort with per-partition
+    offsets, so no single task sees all rows.
     """
-    w = Window.orderBy(*order_desc_then_keys(measure, tie_break))
-    return df.withColumn(rank_col, F.row_number().over(w).cast("int"))
+    ranked = identity_keys(df, rank_col, 0, order_desc_then_keys(measure, tie_break))
+    return ranked.withColumn(rank_col, F.col(rank_col).cast("int"))
 
 
 def column_values(df: DataFrame, column: str) -> DataFrame:

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.session import shared_root
 
 
-def identity_keys(df: DataFrame, key: str, start_after: int, order_by: Sequence[str]) -> DataFrame:
+def identity_keys(df: DataFrame, key: str, start_after: int,
+                  order_by: Sequence[str | Column]) -> DataFrame:
     """Number the rows start_after + 1, start_after + 2, ... in ``order_by`` order.
 
     No global window: the rows are range-sorted in parallel and tagged with
@@ -19,10 +20,12 @@ def identity_keys(df: DataFrame, key: str, start_after: int, order_by: Sequence[
     per-partition offsets (one row per partition) is broadcast back. The
     position inside a partition comes from ``monotonically_increasing_id``,
     whose lower 33 bits count the records of a partition.
-    Give a unique ``order_by`` for keys that do not depend on partitioning.
+    Give a unique ``order_by`` for keys that do not depend on partitioning;
+    names sort ascending with NULLs last, Columns as they say.
     """
     shared_root(df.sparkSession)  # checkpoints go to the shared folder
-    ordered = df.orderBy(*[F.col(c).asc_nulls_last() for c in order_by]) \
+    ordered = df.orderBy(*[F.col(c).asc_nulls_last() if isinstance(c, str) else c
+                           for c in order_by]) \
         .withColumn("_pid", F.spark_partition_id())
     fixed = ordered.checkpoint(eager=True)
     local = fixed.withColumn(
