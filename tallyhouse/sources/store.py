@@ -222,24 +222,24 @@ class TableStore:
         kept = [p for p in prev.parts if p.part not in set(touched)]
         new_parts: list[Part] = []
         if touched:
-            # Row counts and maxima per part are gathered by the write job itself.
-            obs = Observation(f"stats_{uuid.uuid4().hex[:8]}")
-            metrics = [F.count_if(~F.col(part_col).isin(touched)).alias("_stray")]
-            for i, part in enumerate(touched):
-                here = F.col(part_col) == F.lit(part)
-                metrics.append(F.count_if(here).alias(f"n{i}"))
-                if track:
-                    metrics.append(F.max(F.when(here, F.col(track))).cast("timestamp_ntz")
-                                   .alias(f"m{i}"))
-            df.observe(obs, *metrics).write.mode("errorifexists").partitionBy(part_col) \
-                .parquet(folder)
-            stats = obs.get
-            if stats["_stray"]:
-                raise ValueError(f"rows outside the touched parts of {name}")
-            for i, part in enumerate(touched):
-                if stats[f"n{i}"] > 0:
-                    new_parts.append(Part(part, f"{folder}/{part_col}={part}", stats[f"n{i}"],
-                                          stats.get(f"m{i}") if track else None))
+            df.write.mode("errorifexists").partitionBy(part_col).parquet(folder)
+            # Part statistics from the written folder: the part column comes from the
+            # folder names and only the tracked column is read. (Observed metrics would
+            # need two expressions per part; a month-heavy run would then spend more
+            # compiling them than this small job costs.)
+            data_cols = [f for f in df.schema.fields if f.name != part_col]
+            written = self.spark.read.schema(
+                T.StructType(data_cols + [T.StructField(part_col, T.StringType())])) \
+                .option("basePath", folder).parquet(folder)
+            max_col = (F.max(track).cast("timestamp_ntz") if track
+                       else F.lit(None).cast("timestamp_ntz"))
+            stats = written.groupBy(part_col).agg(F.count(F.lit(1)).alias("rows"),
+                                                  max_col.alias("max_value")).collect()
+            for r in stats:
+                if r[part_col] not in set(touched):
+                    raise ValueError(f"rows outside the touched parts of {name}")
+                new_parts.append(Part(r[part_col], f"{folder}/{part_col}={r[part_col]}",
+                                      r["rows"], r["max_value"]))
         parts = sorted(kept + new_parts, key=lambda p: p.part)
         return self._commit(name, version, run_key, note, parts)
 
