@@ -153,3 +153,38 @@ def test_seed_csv_applies_declared_types(spark):
     assert df.schema["id_produto"].dataType == T.LongType()
     assert [tuple(r) for r in df.collect()] == [(1, 0.15, "promoção, de inverno"),
                                                 (2, 0.45, 'a "+" b'), (3, 0.16, None)]
+
+
+def test_star_left_join_keeps_unmatched_and_null_keys(spark):
+    from tallyhouse.operators.joins import star_left_join
+    fact = spark.createDataFrame([(1, 10), (2, 99), (3, None)], "id bigint, dim_key bigint")
+    dim = spark.createDataFrame([(10, "ten")], "k bigint, label string")
+    out = star_left_join(fact, [(dim, "dim_key", "k")], broadcast_max_rows=100)
+    assert sorted((r.id, r.label) for r in out.collect()) == [(1, "ten"), (2, None), (3, None)]
+
+
+def test_optional_lookup_join_only_when_the_lookup_exists(spark):
+    from tallyhouse.operators.joins import optional_lookup_join
+    df = spark.createDataFrame([(1,), (2,)], "product_id bigint")
+    lookup = spark.createDataFrame([(1, 0.5), (1, 0.25)], "product_id bigint, rate double")
+    same, joined = optional_lookup_join(spark, df, None, "product_id")
+    assert not joined and same.count() == 2
+    out, joined = optional_lookup_join(spark, df, lookup, "product_id")
+    assert joined and out.count() == 3          # a repeated lookup key repeats the row
+
+
+def test_delete_then_append_keeps_rows_whose_predicate_is_null(spark):
+    from tallyhouse.operators.incremental import delete_then_append
+    target = spark.createDataFrame([(1, "2024-01"), (2, "2024-02"), (3, None)], "k bigint, m string")
+    batch = spark.createDataFrame([(4, "2024-01")], "k bigint, m string")
+    out = delete_then_append(target, batch, F.col("m").isin("2024-01"))
+    assert sorted(r.k for r in out.collect()) == [2, 3, 4]
+
+
+def test_global_max_and_line_total(spark):
+    from tallyhouse.functions.money import line_total
+    from tallyhouse.operators.aggregate import global_max
+    empty = spark.createDataFrame([], "v int")
+    assert global_max(empty, "v") is None
+    df = spark.createDataFrame([(3, Decimal("1.335"))], "q int, p decimal(18,3)")
+    assert df.select(line_total("q", "p").alias("t")).first().t == Decimal("4.02")
