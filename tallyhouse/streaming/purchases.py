@@ -196,21 +196,23 @@ FRESH_SCHEMA = T.StructType([
 def stream_freshness_per_batch(stream: DataFrame, root: str) -> DataFrame:
     """Per delivery: the newest sale time seen so far and how far extraction lags it.
 
-    The stream keeps one row per delivery (its own newest sale); the running
-    maximum over deliveries is taken on that small table.
+    Each micro-batch folds its per-delivery newest sale time into a small
+    table keyed by delivery (a maximum, so a delivery split over micro-batches
+    still gets one row); the running maximum over deliveries is taken on that
+    table when it is read.
     """
     spark = stream.sparkSession
     store = TableStore(spark, root)
-    per_batch = stream.groupBy("extracted_at").agg(F.max("sold_at").alias("batch_newest"))
 
     def apply(batch: DataFrame, key: str) -> None:
-        current = store.read(FRESH, FRESH_SCHEMA)
-        keep = current.join(batch.select("extracted_at"), "extracted_at", "left_anti")
-        store.write_whole(FRESH, keep.unionByName(batch.select(*FRESH_SCHEMA.names)),
-                          run_key=key)
-
-    _run(per_batch.writeStream.outputMode("update")
-         .foreachBatch(_once_per_epoch(store, FRESH, apply)), f"{root}/_checkpoints/fresh")
+        m = store.manifest(FRESH)
+        partial = batch.groupBy("extracted_at").agg(F.max("sold_at").alias("batch_newest"))
+        merged = (store.read(FRESH, FRESH_SCHEMA, m).unionByName(partial)
+                  .groupBy("extracted_at").agg(F.max("batch_newest").alias("batch_newest")))
+        store.write_whole(FRESH, merged, run_key=key, base=m)
+
+    _run(stream.writeStream.foreachBatch(_once_per_epoch(store, FRESH, apply)),
+         f"{root}/_checkpoints/fresh")
     table = store.read(FRESH, FRESH_SCHEMA)
     # One row per delivery, so the running maximum runs over a small table.
     so_far = Window.orderBy("extracted_at").rowsBetween(Window.unboundedPreceding, 0)
