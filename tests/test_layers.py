@@ -76,3 +76,17 @@ def test_stored_failures_hold_each_checks_rows(spark):
     # A second evaluation replaces the first copies rather than adding to them.
     store_failures(spark, store, suite.checks())
     assert store.read("checks/orphan_purchases", orphans.schema).count() == orphans.count()
+
+
+def test_matrix_cells_add_up_to_revenue_of_listed_products(spark):
+    folder = data_dir("sf0.01")
+    wh = LayeredWarehouse(spark, folder)
+    wh.load_seed()
+    master = wh.build_product_master()
+    fact = wh.build_purchase_master_full()
+    long, names = wh.build_matrix(fact, master)
+    cells = long.agg(F.sum("revenue")).first()[0]
+    listed = fact.where(F.col("product_name").isin(names)).agg(F.sum("amount")).first()[0]
+    assert cells == listed
+    sellers = fact.select("seller_name").distinct().count()
+    assert long.count() == sellers * len(names)
