@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyhouse.operators.quality import Check, check_forbidden_patterns, check_summary, check_unique
+from tallyhouse.operators.quality import (Check, check_forbidden_patterns, check_summary,
+                                          check_unique)
 from tallyhouse.plans import models
 from tallyhouse.plans.layers import LayeredWarehouse, case_sensitive, record_count_column
 from tallyhouse.sources.catalog import truncate_reload, typed_table
-from tallyhouse.sources.schemas import PRODUCTS
 from tallyhouse.sources.literal import literal_rows
+from tallyhouse.sources.schemas import PRODUCTS
 
 
 def stage_shoppers(spark: SparkSession, source_dir: str) -> DataFrame:

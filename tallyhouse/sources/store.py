@@ -3,10 +3,10 @@
 Plain Parquet has no MERGE, UPDATE or DELETE, and overwriting a table that a
 query still reads fails (or, by path, deletes the data first). Each write
 therefore goes to a new data folder, and becomes the table's content only when
-one small manifest file is appended to the table's log. A run that stops
-before that append leaves the previous version intact; its folder is never read.
-The log is one folder for the whole store, so one append can commit new
-versions of several tables at once (a ``transaction``).
+one small manifest file (JSON lines) is appended to the store's log. A run that
+stops before that append leaves the previous version intact; its folder is
+never read. The log is one folder for the whole store, so one append can
+commit new versions of several tables at once (a ``transaction``).
 
 A table may be split into parts (calendar months of sale for purchase tables):
 a commit then rewrites only the parts it touches and carries every other part's
@@ -26,6 +26,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+
 from tallyhouse.sources.literal import literal_rows
 
 LOG_SCHEMA = T.StructType([
