@@ -112,7 +112,12 @@ class TableStore:
         if log is None:
             return EMPTY
         mine = log.where(F.col("table") == name)
-        rows = mine.where(F.col("version") == mine.agg(F.max("version")).scalar()).collect()
+        # The latest version as a value first: a scalar subquery pushed into the
+        # JSON reader's filters does not compile to code in this Spark version.
+        latest = mine.agg(F.max("version")).first()[0]
+        if latest is None:
+            return EMPTY
+        rows = mine.where(F.col("version") == F.lit(latest)).collect()
         if not rows:
             return EMPTY
         parts = tuple(Part(r.part, r.path, r.rows, r.max_value) for r in rows if r.path is not None)
