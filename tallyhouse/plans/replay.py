@@ -278,14 +278,23 @@ def merge_batch(store: TableStore, batch: DataFrame, key_run: str) -> Manifest:
 
 
 def upsert_purchases_by_key(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One row per purchase_id after merging every batch in order; rejected batches are skipped."""
-    src = Sources(spark, source_dir)
+    """One row per purchase_id after merging every batch in order.
+
+    A rejected batch leaves the table unchanged and is recorded in the table's
+    log with the reason; later batches still run.
+    """
     store = TableStore(spark, run_folder(spark, "upsert"), fresh=True)
-    for ts in batch_times(src.purchases):
+    return merge_deliveries(store, Sources(spark, source_dir).purchases)
+
+
+def merge_deliveries(store: TableStore, purchases: DataFrame) -> DataFrame:
+    """Merge every delivery in order into ``store``; returns the merged table."""
+    for ts in batch_times(purchases):
         try:
-            merge_batch(store, batch_rows(src.purchases, ts), run_key(ts))
-        except ValueError:
-            continue
+            merge_batch(store, batch_rows(purchases, ts), run_key(ts))
+        except ValueError as rejected:
+            # The table stays as it was; the log records the refused delivery.
+            store.mark_run(MERGED, run_key(ts), note=f"rejected: {rejected}")
     return store.read(MERGED, STAGED_PURCHASES)
 
 
