@@ -3,16 +3,18 @@
 A MinHash signature summarises a document's shingle set. Equal stretches of it (bands) bring
 documents together that may be alike. An odd sketch folds the same samples into a bitmap of
 parities; the XOR of two sketches counts how many samples differ, which is sharpest where the
-similarity is high, so it turns most chance meetings away for a few machine instructions. What is
+similarity is high, so it turns most chance meetings away for a few machine instructions. A second
+odd sketch, of the whole set, bounds from below in how many shingles two documents differ. What is
 left is decided on the full shingle sets, and links that pass join documents into components.
 """
 
 from __future__ import annotations
 
 import math
+import operator
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -63,7 +65,8 @@ class NearDuplicateRule:
 
 
 def signatures(docs: DataFrame, rule: NearDuplicateRule) -> DataFrame:
-    """Per row: ``doc_id``, ``n_shingles``, ``set_id`` (two hashes of the set), ``bands``, ``sketch``.
+    """Per row: ``doc_id``, ``n_shingles``, two hashes of the set, ``bands``, and the odd sketches ``sketch``
+    (of the MinHash samples) and ``parity`` (of the set).
 
     Documents without words have ``n_shingles`` 0 and NULL for the rest.
     """
@@ -71,16 +74,16 @@ def signatures(docs: DataFrame, rule: NearDuplicateRule) -> DataFrame:
         hasher = _Signer(rule)
         for batch in it:
             rows = [hasher(shingle_set(text, rule.words)) for text in batch.column(1).to_pylist()]
-            columns = list(zip(*rows, strict=True)) or [[]] * 5
+            columns = list(zip(*rows, strict=True)) or [[]] * 6
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()),
                  pa.array(columns[2], pa.int64()), pa.array(columns[3], pa.list_(pa.int64())),
-                 pa.array(columns[4], pa.list_(pa.int64()))],
-                names=["doc_id", "n_shingles", "set_lo", "set_hi", "bands", "sketch"])
+                 pa.array(columns[4], pa.list_(pa.int64())), pa.array(columns[5], pa.list_(pa.int64()))],
+                names=["doc_id", "n_shingles", "set_lo", "set_hi", "bands", "sketch", "parity"])
 
     return docs.select("doc_id", F.col("text").cast("binary")).mapInArrow(
         batches, "doc_id long, n_shingles long, set_lo long, set_hi long, bands array<long>, "
-                 "sketch array<long>")
+                 "sketch array<long>, parity array<long>")
 
 
 class _Signer:
@@ -96,17 +99,21 @@ class _Signer:
 
     def __call__(self, shingles: np.ndarray) -> tuple:
         if not len(shingles):
-            return 0, None, None, None, None
+            return 0, None, None, None, None, None
         high = (shingles >> np.uint64(32)).astype(np.uint32)
         least = np.full(self.rule.samples, 2**32 - 1, np.uint32)
         for i in range(0, len(high), 2048):
             least = np.minimum(least, (high[i:i + 2048] * self.factors + self.offsets).min(axis=1))
         samples = least.astype(np.uint64)
         bands = mix((samples.reshape(self.places.shape) * self.places).sum(axis=1) + self.places[:, 0])
-        bits = mix(samples + self.salts) % np.uint64(SKETCH_BITS)
-        odd = np.bincount(bits.astype(np.int64), minlength=SKETCH_BITS) & 1
         return (len(shingles), _signed(shingles.sum()), _signed(mix(shingles).sum()),
-                bands.view(np.int64), np.packbits(odd.astype(np.uint8)).view(np.int64))
+                bands.view(np.int64), _odd_sketch(mix(samples + self.salts)), _odd_sketch(shingles))
+
+
+def _odd_sketch(elements: np.ndarray) -> np.ndarray:
+    """For each bit, whether an odd number of elements falls on it."""
+    bits = (elements % np.uint64(SKETCH_BITS)).astype(np.int64)
+    return np.packbits((np.bincount(bits, minlength=SKETCH_BITS) & 1).astype(np.uint8)).view(np.int64)
 
 
 def _signed(x: np.uint64) -> int:
@@ -149,7 +156,7 @@ def near_duplicates(docs: DataFrame, rule: NearDuplicateRule | None = None) -> D
     sketches = stored(
         worded.join(classes, [*(signed[k] == classes[k] for k in key),
                               signed.doc_id == classes.class_id], "left_semi")
-        .select("doc_id", "n_shingles", "bands", "sketch").dropDuplicates(["doc_id"]),
+        .select("doc_id", "n_shingles", "bands", "sketch", "parity").dropDuplicates(["doc_id"]),
         "near-duplicate-classes")
     components = _link_classes(docs, sketches, rule)
     homes = classes.join(components, classes.class_id == components.node, "left").select(
@@ -168,7 +175,11 @@ def _link_classes(docs: DataFrame, sketches: DataFrame, rule: NearDuplicateRule)
     pairs = (members.select("doc_id", F.explode(F.array("low", "high")).alias("other"))
              .select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b"))
              .where("a < b").distinct())
-    first = _confirmed(docs, _sketched(pairs, sketches, rule), rule)
+    # The texts are read again once, for all that may need a comparison on full sets.
+    met = members.select("doc_id").distinct()
+    sets = stored(shingle_sets(docs.select("doc_id", "text").join(met, "doc_id", "left_semi"), rule.words)
+                  .dropDuplicates(["doc_id"]), "near-duplicate-sets")
+    first = _confirmed(sets, _sketched(pairs, sketches, rule), rule)
     components = connected_components(first)
 
     placed = (members.where("size > 3")
@@ -187,7 +198,7 @@ def _link_classes(docs: DataFrame, sketches: DataFrame, rule: NearDuplicateRule)
                    & _alike("x", "y", rule))
             .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
             .distinct())
-    second = _confirmed(docs, rest, rule)
+    second = _confirmed(sets, rest, rule)
     if second.isEmpty():
         return components
     return connected_components(
@@ -196,11 +207,16 @@ def _link_classes(docs: DataFrame, sketches: DataFrame, rule: NearDuplicateRule)
 
 def _alike(x: str, y: str, rule: NearDuplicateRule) -> Column:
     """Whether sizes and sketches of two classes allow the similarity asked for."""
-    flips = sum((F.bit_count(F.col(f"{x}.sketch")[i].bitwiseXOR(F.col(f"{y}.sketch")[i]))
-                 for i in range(1, SKETCH_BITS // 64)),
-                F.bit_count(F.col(f"{x}.sketch")[0].bitwiseXOR(F.col(f"{y}.sketch")[0])))
+    def flips(sketch: str) -> Column:
+        words = [F.bit_count(F.col(f"{x}.{sketch}")[i].bitwiseXOR(F.col(f"{y}.{sketch}")[i]))
+                 for i in range(SKETCH_BITS // 64)]
+        return reduce(operator.add, words)
+
     small, large = (f(f"{x}.n_shingles", f"{y}.n_shingles") for f in (F.least, F.greatest))
-    return (100 * small >= rule.percent * large) & (flips <= rule.most_flips)
+    # Sets of similarity t differ in at most (1 - t) / (1 + t) of their joint size, and each shingle in
+    # which they differ flips one bit of the parity at most.
+    return ((100 * small >= rule.percent * large) & (flips("sketch") <= rule.most_flips)
+            & ((100 + rule.percent) * flips("parity") <= (100 - rule.percent) * (small + large)))
 
 
 def _sketched(pairs: DataFrame, sketches: DataFrame, rule: NearDuplicateRule) -> DataFrame:
@@ -211,12 +227,8 @@ def _sketched(pairs: DataFrame, sketches: DataFrame, rule: NearDuplicateRule) ->
             .where(_alike("x", "y", rule)).select("a", "b"))
 
 
-def _confirmed(docs: DataFrame, pairs: DataFrame, rule: NearDuplicateRule) -> DataFrame:
-    """The pairs that are alike on their full shingle sets, which are built for these alone."""
-    pairs = stored(pairs, "near-duplicate-pairs")
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stored(shingle_sets(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi"), rule.words)
-                  .dropDuplicates(["doc_id"]), "near-duplicate-sets")
+def _confirmed(sets: DataFrame, pairs: DataFrame, rule: NearDuplicateRule) -> DataFrame:
+    """The pairs that are alike on their full shingle sets."""
     both = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a")), "a")
             .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b")), "b")
             .select("a", "b", (F.size("of_a") + F.size("of_b")).alias("total"),

@@ -56,7 +56,7 @@ class HarmonicPacker:
         start = 0
         for length in cut(len(ids), self.capacity):
             same = self.waiting[length]
-            same.append((doc_id, len(ids), start, ids[start:start + length]))
+            same.append((doc_id, len(ids), start, ids[start:start + length].copy()))
             start += length
             if len(same) * length == self.capacity:
                 yield self.waiting.pop(length)
