@@ -81,6 +81,8 @@ class _Compiler:
         steps: list[Step | str] = []
         while self.pieces:
             piece = self.pieces.pop()
+            if not _TAG.fullmatch(piece) and re.search(r"\{[{%]", piece):
+                raise TemplateError(f"a tag isn't closed: {piece[:40]!r}")
             if piece.startswith("{{"):
                 value = self.expression(piece[2:-2])
                 if isinstance(value, Constant):
