@@ -12,15 +12,10 @@ FORBIDDEN_KEYWORDS = ["alter", "create", "delete", "drop", "execute", "insert",
                       "update", "union"]
 
 
-def _any_case(word: str) -> str:
-    """`drop` -> `[dD][rR][oO][pP]`: ASCII case folding only, the same in every regex engine."""
-    return "".join(f"[{c.lower()}{c.upper()}]" for c in word)
-
-
 def forbidden_pattern() -> str:
     """One alternation holding the character class and every keyword."""
     chars = "[" + "".join("\\" + c if c in "\\]^-[" else c for c in FORBIDDEN_CHARACTERS) + "]"
-    return "|".join([chars] + [_any_case(w) for w in FORBIDDEN_KEYWORDS])
+    return f"{chars}|(?i:{'|'.join(FORBIDDEN_KEYWORDS)})"
 
 
 def trim_text(column: Column | str) -> Column:

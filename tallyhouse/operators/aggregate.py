@@ -9,19 +9,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.identity import identity_keys
 
-# Most pivot columns a report may have; the list of values is collected to the driver.
-PIVOT_MAX_COLUMNS = 10_000
-
-
-def grouped_sum(df: DataFrame, keys: Sequence[str], value: str, alias: str) -> DataFrame:
-    """sum(value) per group; NULL keys form their own group. Partial sums run map-side."""
-    return df.groupBy(*keys).agg(F.sum(value).alias(alias))
-
-
-def global_max(df: DataFrame, column: str):
-    """Ungrouped maximum of a column (None on empty input), as a Python value."""
-    return df.agg(F.max(column)).first()[0]
-
 
 def order_desc_then_keys(measure: str, tie_break: Sequence[str]) -> list[Column]:
     return [F.col(measure).desc()] + [F.col(c).asc_nulls_last() for c in tie_break]
@@ -70,18 +57,23 @@ def rank_all(df: DataFrame, measure: str, tie_break: Sequence[str],
 def column_values(df: DataFrame, column: str) -> DataFrame:
     """Distinct non-NULL values with their row count n and 1-based position, most frequent first."""
     counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
-    w = Window.orderBy(F.col("n").desc(), F.col(column).asc())
-    # The counted values are the future pivot columns, a list bounded by PIVOT_MAX_COLUMNS.
-    return counts.withColumn("position", F.row_number().over(w).cast("int"))
-
-
-def collect_pivot_values(values: DataFrame, column: str,
-                         max_columns: int = PIVOT_MAX_COLUMNS) -> list:
-    """Collect an ordered value list (from ``column_values``) for use as pivot columns."""
-    rows = values.orderBy("position").limit(max_columns + 1).collect()
-    if len(rows) > max_columns:
-        raise ValueError(f"pivot on {column} would exceed {max_columns} columns")
-    return [r[column] for r in rows]
+    return rank_all(counts, "n", [column], "position")
+
+
+def all_cells(df: DataFrame, row: str, column: str, values: DataFrame, measure: str) -> DataFrame:
+    """The long form of a pivot: every row value with every column value and its sum, 0 for none.
+
+    ``values`` comes from ``column_values``. Sums are made per cell first, so the result is as large
+    as the matrix and nothing before it is. The list of columns is one array beside each row value.
+    """
+    sums = df.groupBy(row, column).agg(F.sum(measure).alias("_sum"))
+    listed = values.agg(F.collect_list(F.struct("position", column))).scalar()
+    grid = (df.select(row).distinct().withColumn("_columns", listed)
+            .select(F.col(row).alias("_row"), F.explode("_columns").alias("_cell"))
+            .select("_row", F.col("_cell.position").alias("column_order"), F.col(f"_cell.{column}").alias("_column")))
+    return (grid.join(sums, grid["_row"].eqNullSafe(sums[row]) & (grid["_column"] == sums[column]), "left")
+            .select(F.col("_row").alias(row), F.col("_column").alias(column), "column_order",
+                    F.coalesce("_sum", F.lit(0)).alias(measure)))
 
 
 def dynamic_pivot(df: DataFrame, keys: Sequence[str], column: str, values: list,

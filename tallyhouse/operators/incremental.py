@@ -1,10 +1,10 @@
-"""Incremental loading: current source state, high-water filter, keyed upsert and keyless reload."""
+"""Incremental loading: current source state, high-water filter and conflicting keys."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.time import ntz_literal
@@ -13,20 +13,17 @@ from tallyhouse.functions.time import ntz_literal
 def latest_per_key(df: DataFrame, key: str, version: str) -> DataFrame:
     """Rows of each key's latest ``version`` value, repeats included.
 
-    The latest version per key is an aggregate (partial per task, so a hot key
-    reduces to one row per task before the shuffle). The rows are then kept by
-    a semi-join on the key alone, with the version compared in the join
-    condition, so the aggregate's partitioning is reused and only the key's
-    one-row side is hashed. Unlike a window over the key, that join lets
-    adaptive execution split a key that holds a large share of the rows.
+    The latest version per key is an aggregate, partial per task. The rows are
+    then kept by a semi-join on key and version. Its keys differ from the
+    aggregate's, so both sides are shuffled for the join, and adaptive execution
+    can split a key that holds a large share of the rows.
     NULL keys form one group, as in a grouping.
     """
     keyed = df.where(F.col(key).isNotNull())
     latest = (keyed.groupBy(key).agg(F.max(version).alias("_latest_version"))
               .withColumnRenamed(key, "_latest_key"))
-    # The maximum is the only version >= itself, so ">=" keeps exactly the latest rows.
-    cond = (keyed[key] == latest["_latest_key"]) & (keyed[version] >= latest["_latest_version"])
-    kept = keyed.join(latest.hint("shuffle_hash"), cond, "left_semi")
+    cond = (keyed[key] == latest["_latest_key"]) & (keyed[version] == latest["_latest_version"])
+    kept = keyed.join(latest, cond, "left_semi")
     unkeyed = df.where(F.col(key).isNull())
     newest_unkeyed = unkeyed.agg(F.max(version)).scalar()
     return kept.unionByName(unkeyed.where(F.col(version) == newest_unkeyed))
@@ -43,34 +40,8 @@ def high_water_filter(batch: DataFrame, column: str, mark) -> DataFrame:
     return batch.where(F.col(column) >= ntz_literal(mark))
 
 
-def incremental_upsert(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """Delete target rows whose key occurs in the batch, then append the whole batch.
-
-    Repeats inside the batch are kept. Written as an anti-join plus union, so
-    both sides are shuffled once on the key.
-    """
-    keys = batch.select(key).where(F.col(key).isNotNull()).distinct()
-    kept = target.join(keys, key, "left_anti")
-    return kept.unionByName(batch)
-
-
-def delete_then_append(target: DataFrame, batch: DataFrame, predicate: Column) -> DataFrame:
-    """Keyless replace: drop target rows where ``predicate`` is true (NULL keeps the row), append the batch."""
-    return target.where(~F.coalesce(predicate, F.lit(False))).unionByName(batch)
-
-
 def conflicting_keys(batch: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """Keys that carry more than one distinct row (NULLs equal) within a batch."""
     distinct_rows = batch.select(key, *[c for c in columns if c != key]).distinct()
     return (distinct_rows.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
             .where(F.col("n") > 1))
-
-
-def keyed_merge(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """One row per key: the batch's row replaces the target's; exact repeats count once.
-
-    The caller must first reject batches with ``conflicting_keys``.
-    """
-    incoming = batch.dropDuplicates()
-    keys = incoming.select(key).distinct()
-    return target.join(keys, key, "left_anti").unionByName(incoming)

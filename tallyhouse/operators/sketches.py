@@ -4,37 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & left[k].eqNullSafe(right[k])
-    return cond
-
-
-def distinct_count(df: DataFrame, groups: Sequence[str], column: str, rsd: float = 0.01,
-                   exact_up_to: int = 1000) -> DataFrame:
-    """Distinct non-NULL ``column`` values per group: HyperLogLog++ estimates, exact for small groups.
-
-    Every group first gets a sketch estimate (fixed-size state per group, merged
-    map-side). Groups whose estimate leaves room to hold at most ``exact_up_to``
-    values are then counted exactly from their own rows only, through a
-    semi-join and a two-step distinct count, so the exact pass costs what those
-    small groups weigh, never the large ones.
-    """
-    est = df.groupBy(*groups).agg(F.approx_count_distinct(column, rsd).alias("estimate"))
-    margin = int(exact_up_to * (1 + 10 * rsd)) + 10
-    small = est.where(F.col("estimate") <= margin).select(*groups)
-    rows = df.select(*groups, column).where(F.col(column).isNotNull())
-    in_small = rows.join(small, _null_safe_on(rows, small, groups), "left_semi")
-    exact = (in_small.distinct().groupBy(*groups).agg(F.count(F.lit(1)).alias("exact")))
-    out = est.join(exact, _null_safe_on(est, exact, groups), "left")
-    value = F.when(F.col("estimate") <= margin, F.coalesce(F.col("exact"), F.lit(0))) \
-        .otherwise(F.col("estimate"))
-    return out.select(*[est[g] for g in groups], value.cast("long").alias("count"))
+def approx_distinct(df: DataFrame, groups: Sequence[str], column: str, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct non-NULL ``column`` values per group (HyperLogLog++, merged map-side)."""
+    return df.groupBy(*groups).agg(F.approx_count_distinct(column, rsd).alias("count"))
 
 
 def group_quantiles(df: DataFrame, groups: Sequence[str], column: str, qs: Sequence[float],

@@ -145,7 +145,7 @@ def warehouse_run(spark: SparkSession, source_dir: str) -> DataFrame:
     step("staged_products", [], lambda: wh.staging("stg_products"))
     step("staged_purchases", [], wh.stage_purchases_full)
     step("seed", [], wh.load_seed)
-    step("product_master", ["staged_products", "seed"], wh.build_product_master)
+    step("product_master", ["staged_products"], wh.build_product_master)
     step("purchase_master", ["staged_purchases", "staged_shoppers", "staged_sellers",
                              "staged_products"],
          lambda: wh.build_purchase_master_full(built["staged_purchases"]))

@@ -15,7 +15,6 @@ from tallyhouse.functions.money import UNIT_PRICE, discounted_price
 from tallyhouse.functions.text import trim_text
 from tallyhouse.functions.time import instant_literal
 from tallyhouse.operators.incremental import latest_per_key
-from tallyhouse.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_small, has_at_most
 from tallyhouse.sources.schemas import PURCHASE_COLUMNS
 from tallyhouse.sources.tables import Sources
 
@@ -56,9 +55,7 @@ def product_master(products_stg: DataFrame, discounts: DataFrame | None,
         priced = products_stg.select("product_id", "product_name",
                                      F.col("list_price").cast(UNIT_PRICE).alias("unit_price"))
     else:
-        lookup = broadcast_if_small(
-            discounts.select(F.col("product_id").alias("_d_product_id"), "rate"),
-            BROADCAST_MAX_ROWS)
+        lookup = discounts.select(F.col("product_id").alias("_d_product_id"), "rate")
         joined = products_stg.join(lookup, F.col("product_id") == F.col("_d_product_id"), "left")
         priced = joined.select(
             "product_id", "product_name",
@@ -68,33 +65,24 @@ def product_master(products_stg: DataFrame, discounts: DataFrame | None,
 
 
 def purchase_fact(purchases7: DataFrame, shoppers_stg: DataFrame | None, sellers_stg: DataFrame,
-                  products_stg: DataFrame, as_of,
-                  broadcast: tuple[bool, bool, bool] | None = None) -> DataFrame:
+                  products_stg: DataFrame, as_of) -> DataFrame:
     """Purchases left-joined to the staged dimensions, with audit times.
 
     seller_id and product_id come from the dimension side, so an orphan key
-    becomes NULL; the shopper key is not carried. Sellers and products are
-    broadcast after a size check; shoppers grow with the data and join by
-    shuffle unless small, with adaptive execution splitting skewed keys.
-    ``as_of`` is a datetime or a Column. ``broadcast`` gives decisions taken
-    earlier (shoppers, sellers, products) so repeated runs skip the size checks.
+    becomes NULL; the shopper key is not carried. Spark broadcasts a dimension
+    by its size in bytes; otherwise both sides are shuffled and adaptive
+    execution splits skewed keys. ``as_of`` is a datetime or a Column.
     With ``shoppers_stg`` None the shopper join is left out and shopper_name is
     NULL: for reports that do not use it. Shopper keys are unique, so the join
     never changes the row count and leaving it out changes nothing else.
     """
     stamp = as_of if not isinstance(as_of, dt.datetime) else instant_literal(as_of)
     stamp = stamp.cast("timestamp")
-    dims = [shoppers_stg.select(F.col("shopper_id").alias("_s_shopper_id"), "shopper_name")
-            if shoppers_stg is not None else None,
-            sellers_stg.select(F.col("seller_id").alias("_v_seller_id"), "seller_name"),
-            products_stg.select(F.col("product_id").alias("_p_product_id"), "product_name",
-                                F.col("list_price").alias("unit_price"))]
-    if broadcast is None:
-        shoppers, sellers, products = [broadcast_if_small(d) if d is not None else None
-                                       for d in dims]
-    else:
-        shoppers, sellers, products = [F.broadcast(d) if b and d is not None else d
-                                       for d, b in zip(dims, broadcast)]
+    shoppers = (shoppers_stg.select(F.col("shopper_id").alias("_s_shopper_id"), "shopper_name")
+                if shoppers_stg is not None else None)
+    sellers = sellers_stg.select(F.col("seller_id").alias("_v_seller_id"), "seller_name")
+    products = products_stg.select(F.col("product_id").alias("_p_product_id"), "product_name",
+                                   F.col("list_price").alias("unit_price"))
     joined = purchases7
     if shoppers is not None:
         joined = joined.join(shoppers, F.col("shopper_id") == F.col("_s_shopper_id"), "left")
@@ -146,13 +134,6 @@ class Warehouse:
                               as_of)
 
 
-def broadcast_decisions(shoppers_stg: DataFrame | None, sellers_stg: DataFrame,
-                        products_stg: DataFrame) -> tuple[bool, bool, bool]:
-    """Which staged dimensions are small enough to broadcast to every task."""
-    return tuple(d is not None and has_at_most(d, BROADCAST_MAX_ROWS)
-                 for d in (shoppers_stg, sellers_stg, products_stg))
-
-
 def default_as_of(purchases: DataFrame) -> dt.datetime:
     """The latest extraction time of the purchases feed (a one-column aggregate)."""
     value = purchases.agg(F.max("extracted_at")).first()[0]

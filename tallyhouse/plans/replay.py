@@ -78,6 +78,15 @@ def keyed_replace_parts(store: TableStore, name: str, schema: T.StructType, take
                              track="sold_at", base=m)
 
 
+def replace_months(store: TableStore, name: str, rows: DataFrame, key_run: str) -> Manifest:
+    """Replace a table by ``rows``, stored by month of sale as incremental runs expect it."""
+    base = store.manifest(name)
+    parted = rows.withColumn(PART, month_key("sold_at"))
+    months = [r[0] for r in parted.select(PART).distinct().collect()]
+    return store.write_parts(name, parted, PART, months + [p.part for p in base.parts],
+                             run_key=key_run, note="full refresh", track="sold_at", base=base)
+
+
 def read_from_mark(store: TableStore, name: str, schema: T.StructType, mark) -> DataFrame:
     """Stored rows with sale time at or after ``mark``; months wholly before it are not read."""
     m = store.manifest(name)
@@ -113,7 +122,6 @@ class IncrementalLoad:
         self.store = TableStore(spark, self.root, fresh=root is None)
         self.build_fact = build_fact
         self.hook = hook or (lambda step, key: None)
-        self._broadcast: tuple[bool, bool, bool] | None = None
 
     def staged(self) -> DataFrame:
         return self.store.read(STAGED, STAGED_PURCHASES)
@@ -121,45 +129,56 @@ class IncrementalLoad:
     def fact(self) -> DataFrame:
         return self.store.read(FACT, PURCHASE_FACT)
 
-    def run_staging(self, ts: dt.datetime, first: bool) -> Manifest:
+    def run_staging(self, ts: dt.datetime) -> Manifest:
         m = self.store.manifest(STAGED)
-        mark = None if first else m.max_value
+        mark = m.max_value
         taken = high_water_filter(batch_rows(self.src.purchases, ts), "sold_at", mark)
         return keyed_replace_parts(self.store, STAGED, STAGED_PURCHASES,
                                    taken.select(*PURCHASE_COLUMNS), "purchase_id", run_key(ts),
                                    note=f"mark={mark}", base=m)
 
-    def run_fact(self, ts: dt.datetime, first: bool) -> Manifest:
+    def run_fact(self, ts: dt.datetime) -> Manifest:
         m = self.store.manifest(FACT)
-        mark = None if first else m.max_value
+        mark = m.max_value
         taken = read_from_mark(self.store, STAGED, STAGED_PURCHASES, mark)
         dims = (models.staged_shoppers(self.src.shoppers), models.staged_sellers(self.src.sellers),
                 models.staged_products(self.src.products))
-        if self._broadcast is None:
-            self._broadcast = models.broadcast_decisions(*dims)
-        fact = models.purchase_fact(taken, *dims, ts, broadcast=self._broadcast)
+        fact = models.purchase_fact(taken, *dims, ts)
         return keyed_replace_parts(self.store, FACT, PURCHASE_FACT, fact, "purchase_id",
                                    run_key(ts), note=f"mark={mark}", base=m)
 
+    def refresh(self, ts: dt.datetime) -> None:
+        """Rebuild both tables from all deliveries up to the last one, made at ``ts``."""
+        staged = models.staged_purchases(models.current_state(self.src.purchases))
+        with self.store.transaction():
+            replace_months(self.store, STAGED, staged, run_key(ts))
+            if self.build_fact:
+                fact = models.purchase_fact(
+                    staged, models.staged_shoppers(self.src.shoppers), models.staged_sellers(self.src.sellers),
+                    models.staged_products(self.src.products), ts)
+                replace_months(self.store, FACT, fact, run_key(ts))
+
     def run(self, full_refresh: bool = False) -> DataFrame:
-        """Carry the load to the last batch; returns the fact (or staged table)."""
+        """Carry the load to the last batch; returns the fact (or staged table).
+
+        A full refresh first rebuilds the same tables from the current source state, which brings
+        back rows that came too late for the high-water mark. Later runs carry on from there.
+        """
         times = batch_times(self.src.purchases)
-        if full_refresh:
-            # A full refresh starts the tables over from the first batch.
-            self.root = run_folder(self.spark, "incremental")
-            self.store = TableStore(self.spark, self.root, fresh=True)
+        if full_refresh and times:
+            self.refresh(times[-1])
         staged_done = self.store.manifest(STAGED).run_key
         fact_done = self.store.manifest(FACT).run_key if self.build_fact else None
-        for i, ts in enumerate(times):
+        for ts in times:
             key = run_key(ts)
             # Both tables of one run commit together, so a stop never splits a run.
             with self.store.transaction():
                 if staged_done is None or key > staged_done:
                     self.hook("staging", key)
-                    self.run_staging(ts, first=(i == 0))
+                    self.run_staging(ts)
                 if self.build_fact and (fact_done is None or key > fact_done):
                     self.hook("fact", key)
-                    self.run_fact(ts, first=(i == 0))
+                    self.run_fact(ts)
         return self.fact() if self.build_fact else self.staged()
 
 

@@ -11,7 +11,6 @@ from tallyhouse.functions.text import clip_text, forbidden_pattern, regex_positi
 from tallyhouse.functions.time import month_start, wall_clock_to_utc
 from tallyhouse.operators.aggregate import (column_values, rank_all, top_k_per_group,
                                             top_k_ranked)
-from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.plans.models import Warehouse
 
 SELLER_GROUP = ["seller_id", "seller_name"]
@@ -84,7 +83,7 @@ def top_shoppers_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 def unsold_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Products that no current purchase refers to."""
     wh = Warehouse(spark, source_dir)
-    sold = wh.current().select("product_id").where(F.col("product_id").isNotNull())
+    sold = wh.current().select("product_id").where(F.col("product_id").isNotNull()).distinct()
     return wh.products().join(sold, "product_id", "left_anti")
 
 
@@ -152,7 +151,7 @@ def with_price_in_force(purchases: DataFrame, extracts: DataFrame) -> DataFrame:
     is a sort-merge join on product_id, where adaptive execution splits the
     heavily sold products.
     """
-    intervals = broadcast_if_small(price_intervals(extracts))
+    intervals = price_intervals(extracts)
     cond = ((F.col("product_id") == F.col("_i_product_id"))
             & (F.col("sold_at") >= F.col("price_as_of"))
             & (F.col("_valid_to").isNull() | (F.col("sold_at") < F.col("_valid_to"))))
@@ -200,7 +199,7 @@ def duplicate_purchase_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 def discount_impact_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
     """For each discounted product, list price, discounted price and the reduction."""
     wh = Warehouse(spark, source_dir)
-    lookup = broadcast_if_small(wh.src.discount_rates.select("product_id", "rate"))
+    lookup = wh.src.discount_rates.select("product_id", "rate")
     matched = wh.products().join(lookup, "product_id", "inner")
     unit = discounted_price("list_price", "rate")
     return matched.select(

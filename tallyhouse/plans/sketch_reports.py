@@ -7,21 +7,21 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.time import month_start
 from tallyhouse.operators.identity import identity_keys
-from tallyhouse.operators.sketches import distinct_count, group_quantiles, heavy_hitters
+from tallyhouse.operators.sketches import approx_distinct, group_quantiles, heavy_hitters
 from tallyhouse.plans.models import Warehouse
 
 
 def approx_distinct_shoppers_per_seller(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Distinct shoppers per seller: within 1% expected error, exact up to 1,000 shoppers."""
+    """Distinct shoppers per seller, counted exactly: pairs are made distinct first, then counted, so a
+    seller with many shoppers is spread over all tasks."""
     current = Warehouse(spark, source_dir).current()
-    return distinct_count(current, ["seller_id"], "shopper_id").withColumnRenamed(
-        "count", "shoppers")
+    return current.groupBy("seller_id").agg(F.countDistinct("shopper_id").alias("shoppers"))
 
 
 def approx_distinct_shoppers_per_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct shoppers per month of sale (NULL dates form one row)."""
     current = Warehouse(spark, source_dir).current().withColumn("month", month_start("sold_at"))
-    return distinct_count(current, ["month"], "shopper_id").withColumnRenamed("count", "shoppers")
+    return approx_distinct(current, ["month"], "shopper_id").withColumnRenamed("count", "shoppers")
 
 
 def approx_amount_quantiles_per_seller(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -44,12 +44,15 @@ def shared_root(spark: SparkSession) -> str:
 
     Written tables, stream checkpoints and checkpointed DataFrames live under
     it, so every executor and a restarted driver see the same files. A session
-    that names no checkpoint folder uses a folder under its warehouse
-    directory (``spark.sql.warehouse.dir``), the other location it shares.
+    on one machine that names no checkpoint folder uses a folder under its
+    warehouse directory (``spark.sql.warehouse.dir``); on a cluster that folder may
+    be local to the driver, so a missing setting is an error there.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_tallyhouse"
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root.rstrip("/") + "/_rdd_checkpoints")

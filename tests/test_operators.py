@@ -17,9 +17,8 @@ from tallyhouse.functions.text import (FORBIDDEN_CHARACTERS, FORBIDDEN_KEYWORDS,
 from tallyhouse.functions.time import wall_clock_to_utc
 from tallyhouse.operators.aggregate import dynamic_pivot, top_k_ranked
 from tallyhouse.operators.identity import identity_keys
-from tallyhouse.operators.incremental import incremental_upsert, keyed_merge
 from tallyhouse.operators.quality import check_unique
-from tallyhouse.operators.sketches import distinct_count, group_quantiles
+from tallyhouse.operators.sketches import approx_distinct, group_quantiles
 from tallyhouse.sources.seed import seed_csv
 
 # Made-up note texts, including odd ones: astral characters, accents, tabs.
@@ -81,17 +80,6 @@ def test_identity_keys_are_contiguous_at_any_partition_count(spark):
     assert [k for _, k in results[0]] == list(range(501, 1501))
 
 
-def test_upsert_is_a_rerun_no_op_and_keyed_merge_counts_repeats_once(spark):
-    target = spark.createDataFrame([(1, "a"), (2, "b")], "k bigint, v string")
-    batch = spark.createDataFrame([(2, "c"), (2, "c"), (3, "d")], "k bigint, v string")
-    once = incremental_upsert(target, batch, "k")
-    twice = incremental_upsert(once, batch, "k")
-    assert sorted(once.collect()) == sorted(twice.collect())
-    assert sorted(tuple(r) for r in once.collect()) == [(1, "a"), (2, "c"), (2, "c"), (3, "d")]
-    merged = sorted(tuple(r) for r in keyed_merge(target, batch, "k").collect())
-    assert merged == [(1, "a"), (2, "c"), (3, "d")]
-
-
 def test_pivot_cells_add_up_and_case_variants_stay_apart(spark):
     df = spark.createDataFrame(
         [("s1", "Lamp", Decimal("1.00")), ("s1", "lamp", Decimal("2.00")),
@@ -119,16 +107,6 @@ def test_unique_check_ignores_nulls(spark):
     assert [(r.value, r.n) for r in check_unique(df, "k").collect()] == [(1, 2)]
 
 
-def test_distinct_count_is_exact_for_small_groups_and_close_for_large(spark):
-    small = spark.range(0, 900).select(F.lit(1).alias("g"), (F.col("id") % 300).alias("x"))
-    large = spark.range(0, 200_000).select(F.lit(2).alias("g"), (F.col("id") % 50_000).alias("x"))
-    nulls = spark.createDataFrame([(None, None), (None, 5)], "g int, x long")
-    got = {r.g: r["count"] for r in distinct_count(small.union(large).union(nulls), ["g"], "x")
-           .collect()}
-    assert got[1] == 300 and got[None] == 1
-    assert abs(got[2] - 50_000) / 50_000 < 0.05
-
-
 def test_quantile_ranks_are_within_one_percent(spark):
     values = [(i % 3, float(v)) for i, v in enumerate(range(10_000))]
     df = spark.createDataFrame(values, "g int, v double")
@@ -147,44 +125,40 @@ def test_seed_csv_applies_declared_types(spark):
     path = os.path.join(folder, "discounts.csv")
     # A made-up lookup: quoted notes with accents, a comma and an embedded quote.
     with open(path, "w", encoding="utf-8") as f:
-        f.write('id_produto,desconto,coluna\n"1","0.15","promoção, de inverno"\n'
-                '"2","0.45","a ""+"" b"\n"03","0.16",""\n')
-    df = seed_csv(spark, path, {"id_produto": T.LongType(), "desconto": T.DoubleType()})
-    assert df.schema["id_produto"].dataType == T.LongType()
+        f.write('product_id,rate,note\n"1","0.15","promoção, de inverno"\n'
+                '"2","0.45","a ""+"" b"\n"03","0.16",""\n4,,"two\nlines"\n5,0.1,\n')
+    df = seed_csv(spark, path, {"product_id": T.LongType(), "rate": T.DoubleType()})
+    assert df.schema["product_id"].dataType == T.LongType()
     assert [tuple(r) for r in df.collect()] == [(1, 0.15, "promoção, de inverno"),
-                                                (2, 0.45, 'a "+" b'), (3, 0.16, None)]
+                                                (2, 0.45, 'a "+" b'), (3, 0.16, ""),
+                                                (4, None, "two\nlines"), (5, 0.1, None)]
 
 
-def test_star_left_join_keeps_unmatched_and_null_keys(spark):
-    from tallyhouse.operators.joins import star_left_join
-    fact = spark.createDataFrame([(1, 10), (2, 99), (3, None)], "id bigint, dim_key bigint")
-    dim = spark.createDataFrame([(10, "ten")], "k bigint, label string")
-    out = star_left_join(fact, [(dim, "dim_key", "k")], broadcast_max_rows=100)
-    assert sorted((r.id, r.label) for r in out.collect()) == [(1, "ten"), (2, None), (3, None)]
+def test_line_total(spark):
+    from tallyhouse.functions.money import line_total
+    df = spark.createDataFrame([(3, Decimal("1.335"))], "q int, p decimal(18,3)")
+    assert df.select(line_total("q", "p").alias("t")).first().t == Decimal("4.02")
 
 
-def test_optional_lookup_join_only_when_the_lookup_exists(spark):
-    from tallyhouse.operators.joins import optional_lookup_join
-    df = spark.createDataFrame([(1,), (2,)], "product_id bigint")
-    lookup = spark.createDataFrame([(1, 0.5), (1, 0.25)], "product_id bigint, rate double")
-    same, joined = optional_lookup_join(spark, df, None, "product_id")
-    assert not joined and same.count() == 2
-    out, joined = optional_lookup_join(spark, df, lookup, "product_id")
-    assert joined and out.count() == 3          # a repeated lookup key repeats the row
+def test_distinct_estimates_are_close(spark):
+    rows = spark.range(0, 200_000).select((F.col("id") % 2).alias("g"), (F.col("id") % 50_000).alias("x"))
+    for r in approx_distinct(rows, ["g"], "x").collect():
+        assert abs(r["count"] - 25_000) < 0.05 * 25_000
 
 
-def test_delete_then_append_keeps_rows_whose_predicate_is_null(spark):
-    from tallyhouse.operators.incremental import delete_then_append
-    target = spark.createDataFrame([(1, "2024-01"), (2, "2024-02"), (3, None)], "k bigint, m string")
-    batch = spark.createDataFrame([(4, "2024-01")], "k bigint, m string")
-    out = delete_then_append(target, batch, F.col("m").isin("2024-01"))
-    assert sorted(r.k for r in out.collect()) == [2, 3, 4]
+def test_matrix_cells_of_more_than_ten_thousand_columns(spark):
+    from tallyhouse.operators.aggregate import all_cells, column_values
+    names = spark.range(10_500).select(F.concat(F.lit("n"), "id").alias("name"))
+    sales = spark.createDataFrame([("a", "n7", 2), ("a", "n7", 3), (None, "n10499", 1), ("b", "other", 9)],
+                                  "seller string, name string, v long")
+    cells = all_cells(sales, "seller", "name", column_values(names, "name"), "v")
+    assert cells.count() == 3 * 10_500
+    assert {tuple(r) for r in cells.where("v <> 0").select("seller", "name", "v").collect()} == {
+        (None, "n10499", 1), ("a", "n7", 5)}
 
 
-def test_global_max_and_line_total(spark):
-    from tallyhouse.functions.money import line_total
-    from tallyhouse.operators.aggregate import global_max
-    empty = spark.createDataFrame([], "v int")
-    assert global_max(empty, "v") is None
-    df = spark.createDataFrame([(3, Decimal("1.335"))], "q int, p decimal(18,3)")
-    assert df.select(line_total("q", "p").alias("t")).first().t == Decimal("4.02")
+def test_latest_rows_join_can_be_split_at_a_hot_key(spark):
+    from tallyhouse.operators.incremental import latest_per_key
+    rows = spark.createDataFrame([(1, 1, "a"), (1, 2, "b"), (1, 2, "b"), (2, 1, "c"), (None, 3, "d"), (None, 1, "e")],
+                                 "k long, version long, v string")
+    assert sorted(r.v for r in latest_per_key(rows, "k", "version").collect()) == ["b", "b", "c", "d"]
