@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.components import connected_components
 from tallyhouse.llm.shingles import mix, shingle_set
-from tallyhouse.llm.tables import corpus_table, stored
+from tallyhouse.llm.tables import corpus_table, in_slices, stored
 
 SKETCH_BITS = 512
 
@@ -72,9 +72,9 @@ def signatures(docs: DataFrame, rule: NearDuplicateRule) -> DataFrame:
     """
     def batches(it: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = _Signer(rule)
-        for batch in it:
+        for batch in in_slices(it):
             rows = [hasher(shingle_set(text, rule.words)) for text in batch.column(1).to_pylist()]
-            columns = list(zip(*rows, strict=True)) or [[]] * 6
+            columns = list(zip(*rows, strict=True))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()),
                  pa.array(columns[2], pa.int64()), pa.array(columns[3], pa.list_(pa.int64())),
@@ -123,7 +123,7 @@ def _signed(x: np.uint64) -> int:
 def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
     """``doc_id``, ``shingles``: each document's full shingle set as 64-bit hashes."""
     def batches(it: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in it:
+        for batch in in_slices(it):
             sets = [shingle_set(text, words).view(np.int64) for text in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sets, pa.list_(pa.int64()))], names=["doc_id", "shingles"])
