@@ -78,13 +78,14 @@ def snapshot_timestamp(current: DataFrame, history: DataFrame, key: str, updated
 
     A first appearance opens a version from its updated_at (as_of when NULL).
     A later row whose updated_at is non-NULL and later than the open version's
-    closes it at that updated_at and opens a new version from it. Otherwise
-    nothing changes, whatever the other columns hold.
+    valid_from closes it at that updated_at and opens a new version from it, also
+    after a version opened without one. Otherwise nothing changes, whatever the
+    other columns hold.
     """
     reject_repeated_keys(current, key)
     stamp = ntz_literal(as_of)
     changed = F.col(f"c.{updated_at}").isNotNull() & (F.col(f"c.{updated_at}")
-                                                      > F.col(f"o.{updated_at}"))
+                                                      > F.col("o.valid_from"))
     new_from = F.col(f"c.{updated_at}")
     first_from = F.coalesce(F.col(f"c.{updated_at}"), stamp)
     return _apply(history, current.select(*columns), key, columns, changed, new_from, new_from,

@@ -165,4 +165,5 @@ def test_price_history_versions(spark, fixture_dir):
                      history.product_history_by_update_time(spark, fixture_dir).collect())
     assert (2, d(2021, 11, 1), d(2021, 12, 20)) in updates
     assert (2, d(2021, 12, 20), None) in updates
-    assert (3, d(2021, 12, 1), None) in updates              # NULL updated_at opened it
+    assert (3, d(2021, 12, 1), d(2022, 1, 15)) in updates    # NULL updated_at opened it
+    assert (3, d(2022, 1, 15), None) in updates              # a later one still follows
