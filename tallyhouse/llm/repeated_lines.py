@@ -1,8 +1,10 @@
-"""Removing passages of three lines or more that occurred earlier in the corpus.
+"""Removing passages that occurred earlier in the corpus: of three lines or more, or of many words.
 
-Windows of three consecutive lines are hashed and counted over all documents. Of a window that
-repeats, the first occurrence stays; the lines of later ones go, and windows that overlap merge, so
-passages of any length are found from their windows. Everything is DataFrame work inside the JVM.
+Windows of three consecutive lines are hashed and counted over all documents, and so are windows of
+20 words, wherever in a line they start. Word windows start where the words' own hashes have a local
+minimum, every eleventh word or so; a repeated passage has the same starts again, however its lines
+are broken. Of a window that repeats, the first occurrence stays; later ones go, and windows that overlap
+merge, so passages of any length are found from their windows. Everything is DataFrame work inside the JVM.
 """
 
 from __future__ import annotations
@@ -13,7 +15,13 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.tables import corpus_table, let, stored
 
 WINDOW = 3
+WORDS = 20
+#: A word window starts at a word whose hash is the least among so many neighbours on either side.
+NEIGHBOURS = 6
 _SPACE_CHARS = " \t\n\x0b\f\r"
+_SPACELESS = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}"
+#: A word; characters of scripts that don't part words count as one each.
+_WORD = rf"(?:[{_SPACELESS}]|[^\x20\x09-\x0D{_SPACELESS}]+)"
 
 
 def line_windows(docs: DataFrame) -> DataFrame:
@@ -31,41 +39,102 @@ def line_windows(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.inline(let(numbered, windows)))
 
 
-def repeated_line_numbers(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``removed``, the sorted numbers of its lines that repeat an earlier passage.
+def word_windows(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``place`` (the first word's number in the document) and two hashes of every word window."""
+    def starts(hashes: Column) -> Column:
+        pairs = F.transform(hashes, lambda h, i: F.xxhash64(h, F.get(hashes, i + 1)))
+        return let(pairs, lambda p: F.filter(
+            F.transform(p, lambda x, i: F.when((i <= F.size(p) - WORDS) & (x <= F.least(
+                *(F.get(p, i + k) for k in range(-NEIGHBOURS, NEIGHBOURS + 1)))), i)), lambda i: i.isNotNull()))
 
-    "Earlier" is by doc_id, then by place. A later occurrence that overlaps the first one, as in a run
-    of equal lines, leaves that one's lines alone.
-    """
-    windows = stored(line_windows(docs), "repeated-line-windows")
+    def windows(hashes: Column) -> Column:
+        return F.transform(starts(hashes), lambda i: let(F.slice(hashes, i + 1, WORDS), lambda w: F.struct(
+            i.alias("place"), F.xxhash64(w).alias("hash"), F.hash(w).alias("check"))))
+
+    words = F.regexp_extract_all("text", F.lit(_WORD), F.lit(0))
+    return docs.select("doc_id", F.inline(let(F.transform(words, lambda w: F.xxhash64(w)), windows)))
+
+
+def _later_occurrences(windows: DataFrame) -> DataFrame:
+    """The windows that repeat an earlier one, with that one as ``first``. "Earlier" is by doc_id, then by place."""
     key = ["hash", "check"]
     # The minimum is taken within tasks first, and the join back can be split at a frequent passage.
     repeated = (windows.groupBy(*key).agg(
-        F.min(F.struct("doc_id", "place", "lines")).alias("first"), F.count("*").alias("n"))
-        .where("n > 1").drop("n"))
+        F.min(F.struct("doc_id", *(c for c in windows.columns if c not in ("doc_id", *key)))).alias("first"),
+        F.count("*").alias("n")).where("n > 1").drop("n"))
+    return windows.join(repeated, key).where("NOT (doc_id <=> first.doc_id AND place = first.place)")
+
+
+def repeated_line_numbers(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``lines``, the numbers of its lines in windows of lines that repeat an earlier one.
+
+    A later occurrence that overlaps the first one, as in a run of equal lines, leaves that one's lines alone.
+    """
     lines = F.when(F.expr("doc_id <=> first.doc_id"), F.array_except("lines", "first.lines")).otherwise(F.col("lines"))
-    return (windows.join(repeated, key).where("NOT (doc_id <=> first.doc_id AND place = first.place)")
+    return (_later_occurrences(stored(line_windows(docs), "repeated-line-windows"))
             .select("doc_id", F.explode(lines).alias("line")).distinct()
-            .groupBy("doc_id").agg(F.array_sort(F.collect_list("line")).alias("removed")))
+            .groupBy("doc_id").agg(F.collect_list("line").alias("lines")))
+
+
+def repeated_word_ranges(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``ranges``, the first and last numbers of words in word windows that repeat an
+    earlier one. The first occurrence's own words are left alone."""
+    start = F.when(F.expr("doc_id <=> first.doc_id"), F.greatest("place", F.col("first.place") + WORDS)).otherwise(
+        F.col("place"))
+    last = F.col("place") + (WORDS - 1)
+    return (_later_occurrences(stored(word_windows(docs), "repeated-word-windows"))
+            .select("doc_id", F.struct(start.alias("start"), last.alias("last")).alias("range"))
+            .where("range.start <= range.last").groupBy("doc_id").agg(F.collect_list("range").alias("ranges")))
+
+
+def _without_words(text: Column, ranges: Column) -> Column:
+    """``text`` without the words in ``ranges``. Its line breaks all stay."""
+    def left(words: Column) -> Column:
+        gone = F.array_distinct(F.flatten(F.transform(ranges, lambda r: F.sequence(r["start"], r["last"]))))
+        stay = let(gone, lambda g: F.array_sort(F.concat(
+            F.transform(g, lambda i: F.struct(i.alias("i"), F.lit(False).alias("stays"))),
+            F.transform(F.array_except(F.sequence(F.lit(0), F.size(words) - 1), g),
+                        lambda i: F.struct(i.alias("i"), F.lit(True).alias("stays"))))))
+        return let(stay, lambda s: F.array_join(F.transform(words, lambda w, i: F.when(
+            F.get(s, i)["stays"], w).otherwise(F.regexp_replace(w, r"[^\n]", ""))), ""))
+
+    words = F.regexp_extract_all(text, F.lit(rf"[\x20\x09-\x0D]*{_WORD}"), F.lit(0))
+    return F.concat(let(words, left), F.regexp_extract(text, r"[\x20\x09-\x0D]*\z", 0))
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` (``doc_id``, ``text`` and others) without the lines of repeated passages.
+    """``docs`` (``doc_id``, ``text`` and others) without passages that occurred earlier.
+
+    A passage goes if it has three lines with text or more, or about 50 words or more, which may start and end
+    inside lines; of those, the words before the first window and after the last one stay, about six at
+    either end. Shorter ones of 20 words or more go where a window lies in them.
 
-    ``text`` keeps its other lines as they are; ``removed`` lists the numbers of those taken out, from 0, and
-    is empty for a document that lost none. A text may become empty, and the row stays. NULL texts
-    and texts of fewer than three lines with text are returned unchanged. Rows that repeat a doc_id
-    are read as one document's, so give each row an id of its own; rows without one stay as they are.
+    ``text`` keeps its other lines as they are; ``removed`` lists the numbers of those that lost words or
+    were taken out, from 0, and is empty for a document that lost none. A text may become empty, and the
+    row stays. NULL texts are returned unchanged. Rows that repeat a doc_id are read as one
+    document's, so give each row an id of its own; rows without one stay as they are.
     """
-    removed = repeated_line_numbers(docs).withColumnRenamed("doc_id", "_doc_id").withColumnRenamed("removed", "_removed")
-    left = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_removed", i))
+    removed = repeated_line_numbers(docs).join(repeated_word_ranges(docs), "doc_id", "full").select(
+        F.col("doc_id").alias("_doc_id"), F.coalesce("lines", F.array().cast("array<int>")).alias("_lines"),
+        F.col("ranges").alias("_ranges"))
+    shorter = F.when(F.col("_ranges").isNull(), F.col("text")).otherwise(_without_words(F.col("text"), F.col("_ranges")))
+
+    def lines(after: Column) -> Column:
+        return let(F.split("text", "\n"), lambda before: F.transform(after, lambda line, i: F.struct(
+            i.alias("no"), line.alias("line"), (F.array_contains("_lines", i) | (line != F.get(before, i))).alias("cut"),
+            (F.array_contains("_lines", i) | (line != F.get(before, i)) & (F.btrim(line, F.lit(_SPACE_CHARS)) == ""))
+            .alias("gone"))))
+
     others = [c for c in docs.columns if c not in ("text", "removed")]
+    result = F.when(F.col("_doc_id").isNotNull(), let(let(F.split(shorter, "\n"), lines), lambda x: F.struct(
+        F.array_join(F.transform(F.filter(x, lambda y: ~y["gone"]), lambda y: y["line"]), "\n").alias("text"),
+        F.transform(F.filter(x, lambda y: y["cut"]), lambda y: y["no"]).alias("removed")))).otherwise(
+        F.struct("text", F.array().cast("array<int>").alias("removed")))
     return docs.join(removed, F.col("doc_id") == F.col("_doc_id"), "left").select(
-        *others, F.when(F.col("_removed").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")).alias("text"),
-        F.coalesce("_removed", F.array().cast("array<int>")).alias("removed"))
+        *others, let(result, lambda r: r).alias("_result")).select(*others, "_result.text", "_result.removed")
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents without their repeated passages, with the number of lines removed."""
+    """All documents without their repeated passages, with the number of lines that lost words."""
     return without_repeated_lines(corpus_table(spark, folder, "documents").select("doc_id", "text")).select(
         "doc_id", "text", "removed", F.size("removed").cast("long").alias("n_removed"))

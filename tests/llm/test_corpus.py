@@ -148,3 +148,23 @@ def test_repeated_passages_go_and_first_ones_stay(spark):
         1: ("a\nb\n c\nd\nown", []), 2: ("x\n\ny", [1, 3, 4, 5]), 3: ("a\nb", []), 4: (None, []), 5: ("", []),
         6: ("q\nq\nq", [3, 4]), None: ("z", []), 7: ("", [0, 1, 2])}
     assert without_repeated_lines(frame.where("false")).collect() == []
+
+
+def test_repeated_passages_go_wherever_lines_break(spark):
+    rng = random.Random(8)
+    words = [f"w{rng.randrange(10**6)}" for _ in range(400)]
+    passage, own = words[:60], [words[100:140], words[200:240], words[300:340]]
+    texts = [" ".join(own[0] + passage + own[0][:9]),
+             " ".join(own[1] + passage + own[1][:9]) + "\n last ",
+             " ".join(own[2] + passage[:31]) + "\n" + " ".join(passage[31:] + own[2][:9]),
+             "a " * 80, "b\n" + "a " * 80, "漢字" + "".join(chr(0x4e00 + rng.randrange(5000)) for _ in range(70))]
+    texts.append("前" + texts[-1])
+    frame = spark.createDataFrame([(i, t, "s", "x") for i, t in enumerate(texts)], DOCS)
+    got = {r.doc_id: r for r in without_repeated_lines(frame).collect()}
+    assert (got[0].text, got[0].removed) == (texts[0], [])
+    for i, lines in ((1, [0]), (2, [0, 1])):
+        left = got[i].text.split()
+        assert got[i].removed == lines and len(set(left) & set(passage)) <= 30
+        assert [w for w in left if w not in passage and w != "last"] == own[i] + own[i][:9]
+    assert got[1].text.endswith("\n last ")
+    assert len(got[3].text.split()) == 20 and len(got[4].text.split()) <= 8 and len(got[6].text) <= 30
