@@ -9,9 +9,11 @@ sequence to the last token.
 from __future__ import annotations
 
 import base64
+import json
 import os
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,8 @@ from tallyhouse.llm.tables import corpus_table
 
 CAPACITY = 1024
 END_OF_DOCUMENT = 0
+#: Characters from which on a text may hold more white space in a row than the fast encoder can take.
+LONG_TEXT = 500_000
 #: How the vocabulary's tokenizer parts a text before it merges bytes.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -30,12 +34,31 @@ Piece = tuple[int, int, int, np.ndarray]  # document, its tokens in all, start o
 
 
 def byte_pair_encoder(ranks_file: str):
-    """A function from a text to its token ids; names of special tokens in it are ordinary text."""
+    """A function from a text to its token ids, as the vocabulary's tokenizer gives them.
+
+    The tokenizer is the ``.json`` file beside ``ranks_file``. The ranks are several times faster and give
+    the same ids, but for names of special tokens; their word pattern also overflows the stack in very
+    long runs of white space. Texts with such names and very long texts are left to the tokenizer.
+    """
     import tiktoken
+    tokenizer_file = os.path.splitext(ranks_file)[0] + ".json"
+    with open(tokenizer_file, encoding="utf-8") as file:
+        special = [token["content"] for token in json.load(file)["added_tokens"]]
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     encoding = tiktoken.Encoding("byte-pairs", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return lambda text: np.array(encoding.encode_ordinary(text), np.uint32)
+
+    @cache
+    def tokenizer():
+        from tokenizers import Tokenizer
+        return Tokenizer.from_file(tokenizer_file)
+
+    def encode(text: str) -> np.ndarray:
+        if len(text) > LONG_TEXT or any(name in text for name in special):
+            return np.array(tokenizer().encode(text, add_special_tokens=False).ids, np.uint32)
+        return np.array(encoding.encode_ordinary(text), np.uint32)
+
+    return encode
 
 
 def cut(n_tokens: int, capacity: int = CAPACITY) -> list[int]:

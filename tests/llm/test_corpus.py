@@ -80,8 +80,8 @@ def test_pieces_fill_sequences_without_padding():
 def test_packed_tokens_are_the_tokenizers(spark):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(os.path.join(TOKENIZERS, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
-    texts = ["", None, "Hello  world \n\n x", "ß漢字 🙂 <|endoftext|>", "a" * 3000, " \t\n", "it's 12345"]
+    texts = ["", None, "Hello  world \n\n x", "ß漢字 🙂 <|endoftext|>", "a" * 3000, " \t\n", "it's 12345",
+             "a" + " " * 1_100_000 + "b"]
     frame = spark.createDataFrame([(i, t, "s", "x") for i, t in enumerate(texts)] + [(None, "no id", "s", "x")], DOCS)
     rows = packed_sequences(frame, os.path.join(TOKENIZERS, "byte_bpe_50k.tiktoken")).collect()
     for i, text in enumerate(texts):
