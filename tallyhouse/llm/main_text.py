@@ -41,23 +41,38 @@ _ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "
          "option": ("option",)}
 
 
+#: Blocks whose text belongs to the element around them.
+_PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 pre".split())
+
+
 @dataclass
 class Line:
-    """A block of text: its characters in links, its tags, and the region it lies in."""
+    """A block of text: its characters in links, its tags, the region it lies in, the element around it,
+    and the elements around it that are named like furniture."""
 
     text: str
     linked: int
     tags: int
     region: int
+    parent: int = 0
+    named: tuple[int, ...] = ()
 
 
 class _Lines(HTMLParser):
-    """Turns parser events into lines. Furniture yields no lines but counts as a gap."""
+    """Turns parser events into lines. Furniture yields no lines but counts as a gap.
+
+    A block that is furniture by its name alone is judged at the end of the page: it stays if it is or holds
+    an article, or holds most of the page's text.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
-        self.open: list[tuple[str, bool, int]] = []  # element, whether it is furniture, region outside it
+        #: Element, whether it is furniture; outside it: region, parent and blocks named like furniture.
+        self.open: list[tuple[str, bool, int, int, tuple[int, ...]]] = []
+        self.elements = self.parent = 0
+        self.named: tuple[int, ...] = ()
+        self.with_article: set[int] = set()
         self.count: Counter[str] = Counter()
         self.furniture = self.region = self.regions = 0
         self.parts: list[str] = []
@@ -66,20 +81,28 @@ class _Lines(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
         if tag in _BLOCK:
+            self._end_line()
             if self.count["p"]:
                 self._close("p")
-            self._end_line()
         for before in _ENDS.get(tag, ()):
             if self.open and self.open[-1][0] == before:
                 self._close(before)
         if tag in _VOID:
             self.parts.append(" " if tag == "br" else "")
             return
-        furniture = self._is_furniture(tag, dict(attrs))
-        self.open.append((tag, furniture, self.region))
+        values = dict(attrs)
+        furniture, named = self._is_furniture(tag, values), self._is_named_furniture(tag, values)
+        self.open.append((tag, furniture or named and tag not in _BLOCK, self.region, self.parent, self.named))
+        furniture = self.open[-1][1]
+        self.elements += 1
+        if tag in _BLOCK and tag not in _PARAGRAPHS:
+            self.parent = self.elements
+        if named and tag in _BLOCK:
+            self.named += (self.elements,)
         self.count[tag] += 1
         self.furniture += furniture
         if tag in ("article", "main") and not self.furniture and not self.region:
+            self.with_article.update(self.named)
             self.regions += 1
             self.region = self.regions
 
@@ -102,21 +125,34 @@ class _Lines(HTMLParser):
     def close(self) -> None:
         super().close()
         self._end_line()
+        size: Counter[int] = Counter()
+        for line in self.lines:
+            size.update(dict.fromkeys(line.named, len(line.text)))
+        most = sum(len(line.text) for line in self.lines) / 2
+        kept, tags = [], 0
+        for line in self.lines:
+            tags += line.tags
+            if all(block in self.with_article or size[block] > most for block in line.named):
+                line.tags, tags = tags, 0
+                kept.append(line)
+        self.lines = kept
 
     def _is_furniture(self, tag: str, attrs: dict[str, str | None]) -> bool:
         if tag in _FURNITURE or tag == "header" and not self.region:
             return True
         if not attrs or tag in ("html", "body", "main"):
             return False
-        names = f"{attrs.get('class') or ''} {attrs.get('id') or ''}"
         return bool("hidden" in attrs or attrs.get("aria-hidden") == "true" or attrs.get("role") in _FURNITURE_ROLES
-                    or re.search(r"display\s*:\s*none", attrs.get("style") or "")
-                    or names != " " and _FURNITURE_NAMES.search(names))
+                    or re.search(r"display\s*:\s*none", attrs.get("style") or ""))
+
+    def _is_named_furniture(self, tag: str, attrs: dict[str, str | None]) -> bool:
+        names = f"{attrs.get('class') or ''} {attrs.get('id') or ''}"
+        return names != " " and tag not in ("html", "body", "main") and bool(_FURNITURE_NAMES.search(names))
 
     def _close(self, tag: str) -> None:
         """Close the innermost open ``tag`` and whatever was left open inside."""
         while self.open:
-            name, furniture, region = self.open.pop()
+            name, furniture, region, self.parent, self.named = self.open.pop()
             self.count[name] -= 1
             self.furniture -= furniture
             self.region = region
@@ -126,7 +162,7 @@ class _Lines(HTMLParser):
     def _end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.lines.append(Line(text, self.linked, self.tags, self.region))
+            self.lines.append(Line(text, self.linked, self.tags, self.region, self.parent, self.named))
             self.tags = 0
         self.parts, self.linked = [], 0
 
@@ -136,7 +172,8 @@ def content_lines(lines: list[Line], spread: float = 1.5) -> list[Line]:
 
     Lines cluster as content where the smoothed ratio reaches its standard deviation. If the page
     marks articles, the one with most content is taken whole. If not, everything from the first
-    content line (or the heading right before it) to the last is, but for lines that are mostly links.
+    content line (or the heading right before it) to the last is, and so are the paragraphs next to these in
+    the same element, but for lines that are mostly links.
     """
     if not lines:
         return []
@@ -155,7 +192,17 @@ def content_lines(lines: list[Line], spread: float = 1.5) -> list[Line]:
     places = np.flatnonzero(dense & (ratio > 0))
     if not len(places):
         return lines
-    return [line for line in lines[max(0, places[0] - 1):places[-1] + 1] if 2 * line.linked <= len(line.text)]
+    first, last = places[0], places[-1]
+    while first and _continues(lines[first - 1], lines[first]):
+        first -= 1
+    while last + 1 < len(lines) and _continues(lines[last + 1], lines[last]):
+        last += 1
+    first = min(first, max(0, places[0] - 1))
+    return [line for line in lines[first:last + 1] if 2 * line.linked <= len(line.text)]
+
+
+def _continues(line: Line, content: Line) -> bool:
+    return line.parent == content.parent and 2 * line.linked <= len(line.text)
 
 
 def main_text(html: str | None) -> str:

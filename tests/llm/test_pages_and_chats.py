@@ -30,6 +30,19 @@ def test_page_without_article_mark():
     assert main_text(page) == "\n".join(["Heading", words.strip(), "Short.", words.strip()])
 
 
+def test_names_of_wrappers_do_not_hide_articles():
+    for start, end in (("<div class='content-sidebar-wrap'><article>", "</article></div>"),
+                       ("<article class='post tag-social'>", "</article>"), ("<div class='no-sidebar'>", "</div>")):
+        page = f"<body><div class='sidebar'><p>Aside.</p></div>{start}<p>{'Some words. ' * 20}</p><p>End.</p>{end}</body>"
+        assert main_text(page) == ("Some words. " * 20).strip() + "\nEnd."
+
+
+def test_short_paragraphs_around_a_long_one_stay():
+    texts = [*(f"Short paragraph {i}." for i in range(5)), "x" * 600, *(f"Short paragraph {i}." for i in range(5, 10))]
+    page = "<body><div><a href='/'>Home</a></div><div>" + "".join(f"<p>{t}</p>" for t in texts) + "</div><div>Imprint</div></body>"
+    assert main_text(page) == "\n".join(texts)
+
+
 @pytest.mark.parametrize("page", [None, "", "<", "<!--", "<article>", "</p></div>", "<script>x", "<p" * 2000, "<b>" * 5000])
 def test_broken_pages(page):
     assert isinstance(main_text(page), str)
