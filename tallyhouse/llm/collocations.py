@@ -5,23 +5,25 @@ bursts: its phrases move one word deeper, into containers of their own. When a t
 containers leave it, each as a run of rows in order. Runs meet again in partitions by the first words of their
 phrases, where they are merged into counts of the whole corpus.
 
-Longer phrases are only counted where the shorter ones in them are frequent. Tasks know those from a bitmap of
-fixed size, whose false hits cost work but change no count.
+Most phrases of a corpus occur once. So phrases are first counted by hash alone, in packed runs of a few bytes for
+each, and only those whose hash is frequent enter the trie. Tasks know these from a bitmap of fixed size. Hashes that
+meet by chance cost work but change no count.
 """
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterable, Iterator
-from itertools import count
+from collections.abc import Iterable, Iterator
+from itertools import count, groupby
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.tables import corpus_table, in_slices, stored
+from tallyhouse.llm.shingles import mix
+from tallyhouse.llm.tables import FILTER_BITS, bitmap_of, corpus_table, in_slices, stored
 
 LONGEST = 4
 #: Times that a phrase must occur.
@@ -33,13 +35,18 @@ NO_LANGUAGE = "und"
 SCORE_SCALE = 2_000_000
 
 #: Phrases in a container before it bursts, and phrases or word ids that a task holds before containers leave it.
-CONTAINER_SIZE, TRIE_SIZE = 1 << 12, 1 << 19
-FILTER_BITS = 1 << 26
+CONTAINER_SIZE, TRIE_SIZE = 1 << 12, 1 << 18
+#: Hashes in a run, and the bits that tell its bucket and its place there.
+RUN_KEYS, BUCKET_BITS, PLACE_BITS = 1 << 21, 12, 32
+#: Bytes of text that are split into words at a time.
+BLOCK_BYTES = 1 << 20
 #: Groups in which a language's phrases are ranked before the best of all groups are.
 RANKED_GROUPS = 64
 
-_PIECE_END = re.compile(r"[.,;:!?\n-\r]")
-_WORD = re.compile(r"[^ \t]+")
+_MARKS = b".,;:!?\n\x0b\x0c\r"
+_IS_MARK = np.isin(np.arange(256), list(_MARKS))
+_IS_SPACE = _IS_MARK | np.isin(np.arange(256), list(b" \t"))
+_SPACED = bytes(32 if space else byte for byte, space in enumerate(_IS_SPACE))
 
 Phrase = tuple[int, ...]
 
@@ -79,92 +86,144 @@ class PhraseTrie:
             yield from ((path + rest, times) for rest, times in sorted(container.items()))
 
 
-def _pieces(text: bytes | None) -> Iterator[list[str]]:
-    """The words between marks that end a phrase, A-Z lower-cased."""
-    text, start = (text or b"").lower().decode(), 0
-    for mark in _PIECE_END.finditer(text):
-        if mark.start() > start:
-            yield _WORD.findall(text, start, mark.start())
-        start = mark.end()
-    yield _WORD.findall(text, start)
+class Words:
+    """Numbers for the distinct words that a task meets, with a hash of each."""
 
-
-def _key(lang: str, phrase: Iterable[str]) -> int:
-    return zlib.crc32(" ".join((lang, *phrase)).encode()) % FILTER_BITS
-
-
-def frequent_bits(phrases: DataFrame) -> bytes:
-    """A bitmap with a bit set for every row of ``phrases`` (``lang``, ``phrase``). Its size is fixed."""
-    key = (F.crc32(F.concat_ws(" ", "lang", "phrase")) % FILTER_BITS)
-    # Bits are numbered from 1 here, and the last bucket's end is cut off.
-    pieces = phrases.select((key + 1).alias("key")).groupBy(F.bitmap_bucket_number("key").alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("key")).alias("bits")).collect()
+    def __init__(self) -> None:
+        self.number: dict[bytes, int] = defaultdict(count().__next__)
+        self.hashes = np.zeros(0, np.uint64)
+
+    def split(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of a text's words, and for each whether the next one belongs to the same piece."""
+        words = np.fromiter(map(self.number.__getitem__, text.translate(_SPACED).split()), np.int64)
+        data = np.frombuffer(text, np.uint8)
+        space = np.concatenate(([True], _IS_SPACE[data]))
+        piece = np.cumsum(_IS_MARK[data])[space[:-1] & ~space[1:]]
+        new = list(self.number)[len(self.hashes):] if len(self.number) > len(self.hashes) else []
+        self.hashes = np.concatenate([self.hashes, mix(np.fromiter(map(zlib.crc32, new), np.uint64, len(new)))])
+        return words, np.append(piece[1:] == piece[:-1], False)[:len(words)]
+
+    def phrases(self, lang: int, text: bytes) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+        """A text's words, and for each width where its phrases begin and their hashes, with the language."""
+        words, joined = self.split(text)
+        hashes, at = self.hashes[words], np.arange(len(words))
+        keys = mix(hashes ^ mix(self.hashes[lang:lang + 1]))
+        found = [(at, keys)]
+        for width in range(1, LONGEST):
+            longer = joined[at + width - 1]
+            at = at[longer]
+            keys = mix(keys[longer] * np.uint64(3) + hashes[at + width])
+            found.append((at, keys))
+        return words, [(at, keys >> np.uint64(64 - BUCKET_BITS - PLACE_BITS)) for at, keys in found]
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bytes, bytes]]:
+    """Languages and lower-cased texts of them, put together or cut at marks to about BLOCK_BYTES."""
+    waiting: dict[str, list[bytes]] = defaultdict(list)
+    sizes: Counter = Counter()
+    for batch in in_slices(batches):
+        for lang, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            start, text = 0, (text or b"").lower()
+            while len(text) - start > BLOCK_BYTES:
+                ends = [end for mark in _MARKS if (end := text.find(mark, start + BLOCK_BYTES)) >= 0]
+                if not ends:
+                    break
+                yield lang.encode(), text[start:min(ends)]
+                start = min(ends)
+            waiting[lang].append(text[start:])
+            sizes[lang] += len(text) - start
+            if sizes[lang] > BLOCK_BYTES:
+                yield lang.encode(), b"\n".join(waiting.pop(lang))
+                del sizes[lang]
+    for lang, texts in waiting.items():
+        yield lang.encode(), b"\n".join(texts)
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), F.col("text").cast("binary").alias("text"))
+
+
+def _run(keys: list[np.ndarray]) -> pa.RecordBatch:
+    """The distinct hashes with their counts, packed by bucket."""
+    distinct, times = np.unique(np.concatenate(keys), return_counts=True)
+    ends = np.searchsorted(distinct, np.arange(1 << BUCKET_BITS, dtype=np.uint64) + np.uint64(1) << np.uint64(PLACE_BITS))
+    places, times = distinct.astype("<u4").tobytes(), times.astype("<u4").tobytes()
+    cuts = list(zip([0, *(4 * ends[:-1]).tolist()], (4 * ends).tolist(), strict=True))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(range(len(cuts)), pa.int32()), pa.array([places[a:b] for a, b in cuts], pa.binary()),
+         pa.array([times[a:b] for a, b in cuts], pa.binary())], names=["bucket", "places", "times"])
+
+
+def frequent_keys(docs: DataFrame) -> DataFrame:
+    """``key``: the hash of every phrase of up to LONGEST words that occurs LEAST_COUNT times or more."""
+    def count_runs(it: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, held = Words(), [np.zeros(0, np.uint64)]
+        for lang, text in _blocks(it):
+            held += [keys for _, keys in words.phrases(words.number[lang], text)[1]]
+            if sum(map(len, held)) > RUN_KEYS:
+                yield _run(held)
+                held = [np.zeros(0, np.uint64)]
+            if len(words.number) > TRIE_SIZE:
+                words = Words()
+        yield _run(held)
+
+    def merge_runs(it: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = ((bucket.as_py(), places.as_py(), times.as_py()) for batch in it for bucket, places, times in zip(*batch.columns))
+        for bucket, runs in groupby(rows, lambda row: row[0]):
+            places, times = (np.frombuffer(b"".join(column), "<u4") for column in list(zip(*runs, strict=True))[1:])
+            distinct, which = np.unique(places, return_inverse=True)
+            frequent = distinct[np.bincount(which, times, len(distinct)) >= LEAST_COUNT]
+            yield pa.RecordBatch.from_arrays([pa.array(frequent.astype(np.int64) + (bucket << PLACE_BITS))], names=["key"])
+
+    runs = _texts(docs).mapInArrow(count_runs, "bucket int, places binary, times binary")
+    return runs.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(merge_runs, "key long")
+
+
+def phrase_counts(docs: DataFrame) -> DataFrame:
+    """``lang``, ``phrase`` and ``n`` of phrases in ``docs`` (``lang``, ``text``).
+
+    All phrases of up to LONGEST words that occur LEAST_COUNT times or more are there, and some rarer ones. The empty
+    phrase stands for all words of its language.
+    """
     bits = bytearray(FILTER_BITS // 8)
-    for bucket, piece in pieces:
+    for bucket, piece in bitmap_of(F.col("key"), frequent_keys(docs)).collect():
         bits[(bucket - 1) * len(piece):bucket * len(piece)] = piece
-    return bytes(bits)
-
+    known = docs.sparkSession.sparkContext.broadcast(bytes(bits))
 
-def phrase_counts(docs: DataFrame, widths: tuple[int, ...], frequent: DataFrame | None = None) -> DataFrame:
-    """``lang``, ``phrase`` and ``n`` of all phrases of ``widths`` words in ``docs`` (``lang``, ``text``).
-
-    With ``frequent``, the frequent phrases of one width less than the least of ``widths``, phrases that hold others
-    of that width are left out, but for a few that the bitmap lets through.
-    """
-    base = widths[0] - 1
-    known = docs.sparkSession.sparkContext.broadcast(frequent_bits(frequent)) if frequent is not None else None
+    def is_known(keys: np.ndarray) -> np.ndarray:
+        keys, bits = keys & np.uint64(FILTER_BITS - 1), np.frombuffer(known.value, np.uint8)
+        return (bits[keys >> np.uint64(3)] >> (keys & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
     def batches(it: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        is_known = _lookup(known.value, base) if known else lambda lang, words: [True] * len(words)
-        numbers: dict[str, int] = defaultdict(count().__next__)
-        trie = PhraseTrie()
-        for batch in in_slices(it):
-            found = Counter()
-            for lang, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                lang_id = numbers[lang]
-                for words in _pieces(text):
-                    if len(words) >= widths[0]:
-                        found.update(_phrases(lang_id, [numbers[word] for word in words], is_known(lang, words), widths))
-            for phrase, times in found.items():
-                trie.add(phrase, times)
-            if len(numbers) > TRIE_SIZE:
-                yield from _runs(trie.shrink(0), list(numbers))
-                numbers, trie = defaultdict(count().__next__), PhraseTrie()
+        words, trie = Words(), PhraseTrie()
+        for lang, text in _blocks(it):
+            lang_id = words.number[lang]
+            numbers, phrases = words.phrases(lang_id, text)
+            trie.add((lang_id,), len(numbers))
+            for width, (at, keys) in enumerate(phrases, 1):
+                at = at[is_known(keys)]
+                found = Counter(zip(*(numbers[at + i].tolist() for i in range(width))))
+                for phrase, times in found.items():
+                    trie.add((lang_id, *phrase), times)
+            if len(words.number) > TRIE_SIZE:
+                yield from _runs(trie.shrink(0), list(words.number))
+                words, trie = Words(), PhraseTrie()
             elif trie.size > TRIE_SIZE:
-                yield from _runs(trie.shrink(TRIE_SIZE // 2), list(numbers))
-        yield from _runs(trie.shrink(0), list(numbers))
+                yield from _runs(trie.shrink(TRIE_SIZE // 2), list(words.number))
+        yield from _runs(trie.shrink(0), list(words.number))
 
-    runs = docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)), F.col("text").cast("binary")).mapInArrow(
-        batches, "lang string, phrase string, n long")
+    runs = _texts(docs).mapInArrow(batches, "lang string, phrase string, n long")
     # Phrases that differ in their last word only meet in one partition; a longer common start would gather too many.
     prefix = F.substring_index("phrase", " ", LONGEST - 1)
     return (runs.withColumn("prefix", prefix).repartition("lang", "prefix")
             .groupBy("lang", "prefix", "phrase").agg(F.sum("n").alias("n")).drop("prefix"))
 
 
-def _lookup(bits: bytes, width: int) -> Callable[[str, list[str]], list[bool]]:
-    """A function that tells of every ``width`` words in a row whether they may be a frequent phrase."""
-    def one(lang: str, words: list[str]) -> list[bool]:
-        return [bits[(key := _key(lang, phrase)) >> 3] >> (key & 7) & 1 == 1
-                for phrase in zip(*(words[i:] for i in range(width)))]
-    return one
-
-
-def _phrases(lang: int, words: list[int], known: list[bool], widths: tuple[int, ...]) -> Iterator[Phrase]:
-    """Phrases of ``widths`` words in which all that ``known`` tells about are so."""
-    parts, reach = widths[0] - 1, 0
-    for end, is_known in enumerate(known, parts or 1):
-        reach = reach + 1 if is_known else 0
-        for width in widths:
-            if end >= width and reach > width - (parts or 1):
-                yield lang, *words[end - width:end]
-
-
-def _runs(phrases: Iterable[tuple[Phrase, int]], names: list[str]) -> Iterator[pa.RecordBatch]:
+def _runs(phrases: Iterable[tuple[Phrase, int]], names: list[bytes]) -> Iterator[pa.RecordBatch]:
     rows = [[], [], []]
     for phrase, times in phrases:
         rows[0].append(names[phrase[0]])
-        rows[1].append(" ".join([names[word] for word in phrase[1:]]))
+        rows[1].append(b" ".join([names[word] for word in phrase[1:]]))
         rows[2].append(times)
         if len(rows[0]) == 1 << 14:
             yield _batch(rows)
@@ -173,7 +232,7 @@ def _runs(phrases: Iterable[tuple[Phrase, int]], names: list[str]) -> Iterator[p
 
 
 def _batch(rows: list[list]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(rows[0], pa.string()), pa.array(rows[1], pa.string()),
+    return pa.RecordBatch.from_arrays([pa.array(rows[0], pa.binary()).cast(pa.string()), pa.array(rows[1], pa.binary()).cast(pa.string()),
                                        pa.array(rows[2], pa.int64())], names=["lang", "phrase", "n"])
 
 
@@ -216,14 +275,11 @@ def collocations(docs: DataFrame, per_language: int = PHRASES_PER_LANGUAGE) -> D
     2,000,000 * a / (l + r) rounded down. Phrases mostly found inside a longer one are dropped. Ties in score go to
     the higher count, then to the first phrase in byte order. Repeated rows count again; an empty table gives no rows.
     """
-    words = stored(phrase_counts(docs, (1,)), "phrases-words")
-    totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
-    frequent = F.col("n") >= LEAST_COUNT
-    pairs = stored(phrase_counts(docs, (2,), words.where(frequent)).where(frequent), "phrases-pairs")
-    longer = stored(phrase_counts(docs, (3, LONGEST), pairs).where(frequent), "phrases-longer")
-    candidates = pairs.union(longer)
-    scored = stored(_scored(candidates, candidates.union(words.where(frequent)))
-                    .join(_covered(candidates), ["lang", "phrase"], "left_anti"), "phrases-scored")
+    counts = stored(phrase_counts(docs).where((F.col("n") >= LEAST_COUNT) | (F.col("phrase") == "")), "phrases")
+    totals = counts.where("phrase = ''").select("lang", "n")
+    candidates = counts.where(_width("phrase") > 1)
+    scored = stored(_scored(candidates, counts).join(_covered(candidates), ["lang", "phrase"], "left_anti"),
+                    "phrases-scored")
     order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
     group = F.pmod(F.xxhash64("phrase"), F.lit(RANKED_GROUPS)).alias("group")
     best = scored.withColumn("rank", F.row_number().over(Window.partitionBy("lang", group).orderBy(*order)))

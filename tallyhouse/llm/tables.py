@@ -12,6 +12,8 @@ from tallyhouse.session import run_folder
 
 #: What parts words: one or more of these characters, a space or U+0009 to U+000D.
 SPACE = r"[\x20\x09-\x0D]+"
+#: Bits of the bitmaps that tell tasks which keys may matter: 8 MiB.
+FILTER_BITS = 1 << 26
 
 
 def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -42,6 +44,28 @@ def in_slices(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa
             yield batch.slice(start, rows)
 
 
+def bitmap_of(keys: Column, table: DataFrame, bits: int = FILTER_BITS) -> DataFrame:
+    """``bucket`` and ``bits``: a bitmap of ``bits`` bits, a power of two, set where the ``keys`` (64-bit hashes) of
+    ``table`` lead. It has ``bits / 32768`` rows of 4 KiB at most, whatever the table's size."""
+    place = keys.bitwiseAND(F.lit(bits - 1)) + 1  # Spark numbers bits and their buckets from 1
+    return table.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
+
+
+def may_be_among(df: DataFrame, members: DataFrame, key: str) -> DataFrame:
+    """The rows of ``df`` whose ``key`` is one of ``members``, and a few others.
+
+    It saves a later join from moving all of ``df``. Only a bitmap of fixed size is broadcast. The more
+    members there are, the more other rows pass, which costs work but never a row.
+    """
+    place = F.xxhash64(key).bitwiseAND(F.lit(FILTER_BITS - 1)) + 1
+    bitmap = bitmap_of(F.xxhash64(key), members).select(F.col("bucket").alias("_bucket"), F.col("bits").alias("_bits"))
+    placed = df.withColumn("_place", place).join(F.broadcast(bitmap), F.bitmap_bucket_number("_place") == F.col("_bucket"))
+    bit = F.bitmap_bit_position("_place").cast("int")
+    byte = F.conv(F.hex(F.substring("_bits", F.shiftright(bit, 3) + 1, F.lit(1))), 16, 10).cast("int")
+    return placed.where(F.getbit(byte, bit.bitwiseAND(F.lit(7))) == 1).select(*df.columns)
+
+
 def let(value: Column, body) -> Column:
     """``body(value)`` with ``value`` computed once per row.
 
