@@ -14,14 +14,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.tables import SPACE, corpus_table, stored
+from tallyhouse.llm.tables import SPACE, corpus_table, in_slices, may_be_among, stored
 
 #: Both primes and the base fit 31 bits, so a product fits 64; a chunk's sum of them does as well.
 PRIMES = np.array([2**31 - 1, 2**31 - 19], np.uint64)
 BASE = 1_000_003
 CHUNK_BYTES = 4096
-#: Characters compared at a time when equal fingerprints are confirmed.
-COMPARED_CHARS = 16_384
+#: Bytes compared at a time when equal fingerprints are confirmed.
+COMPARED_BYTES = 16_384
 
 _POWERS = np.array([[pow(BASE, CHUNK_BYTES - 1 - i, int(p)) for i in range(CHUNK_BYTES)]
                     for p in PRIMES], np.uint64)
@@ -54,7 +54,7 @@ def fingerprints(docs: DataFrame) -> DataFrame:
     """Per row: ``doc_id``, ``fingerprint``, ``n_bytes`` and ``text_sha256`` of the text, white space
     runs replaced by one space and NULL read as empty."""
     def batches(it: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in it:
+        for batch in in_slices(it):
             texts = batch.column(1).to_pylist()
             prints = [int(high) << 31 | int(low) for high, low in map(fingerprint, texts)]
             yield pa.RecordBatch.from_arrays(
@@ -78,8 +78,8 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     ``group_size``, ``kept`` and ``text_sha256``. NULL counts as an empty text. Rows without a
     doc_id are copies of any row with one; rows that repeat a doc_id are kept or dropped together.
 
-    Only fingerprints are shuffled for all documents, pre-aggregated by task. Texts move again only
-    where fingerprints meet: of each chunk of a group, the smallest and the largest text are
+    Only fingerprints are shuffled for all documents, pre-aggregated by task. Texts move only where
+    fingerprints meet, and a bitmap of fixed size keeps back nearly all others before the join: of each chunk of a group, the smallest and the largest text are
     aggregated, and they are the same exactly if all are. Should different texts ever share a
     fingerprint, their group is told apart by the texts' SHA-256.
     """
@@ -109,10 +109,13 @@ def _grouped(prints: DataFrame) -> DataFrame:
 
 def _differing(docs: DataFrame, members: DataFrame) -> DataFrame:
     """``keep_id`` of the groups in which some chunk of the texts isn't the same everywhere."""
-    starts = F.sequence(F.lit(1), F.greatest(F.length("text"), F.lit(1)), F.lit(COMPARED_CHARS))
-    return (normalised(docs).join(members, "doc_id")
-            .select("keep_id", "text", F.explode(starts).alias("start"))
-            .select("keep_id", "start", F.expr(f"substr(text, start, {COMPARED_CHARS})").alias("chunk"))
+    # Bytes are cut out where they lie; characters would be counted from the start of the text for each chunk.
+    text = F.col("text").cast("binary")
+    starts = F.sequence(F.lit(1), F.greatest(F.octet_length("text"), F.lit(1)), F.lit(COMPARED_BYTES))
+    chunks = F.transform(starts, lambda start: F.struct(
+        start.alias("start"), F.substring(text, start, F.lit(COMPARED_BYTES)).alias("chunk")))
+    return (normalised(may_be_among(docs, members, "doc_id")).join(members, "doc_id")
+            .select("keep_id", F.inline(chunks))
             .groupBy("keep_id", "start").agg(F.min("chunk").alias("least"), F.max("chunk").alias("most"))
             .where("least <> most").select("keep_id").distinct())
 
