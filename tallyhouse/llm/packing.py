@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.tables import corpus_table
+from tallyhouse.llm.tables import corpus_table, in_slices
 
 CAPACITY = 1024
 END_OF_DOCUMENT = 0
@@ -33,8 +33,9 @@ WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 Piece = tuple[int, int, int, np.ndarray]  # document, its tokens in all, start of the piece, ids
 
 
+@cache
 def byte_pair_encoder(ranks_file: str):
-    """A function from a text to its token ids, as the vocabulary's tokenizer gives them.
+    """A function from a text to its token ids, as the vocabulary's tokenizer gives them. A worker makes it once.
 
     The tokenizer is the ``.json`` file beside ``ranks_file``. The ranks are several times faster and give
     the same ids, but for names of special tokens; their word pattern also overflows the stack in very
@@ -120,7 +121,7 @@ def packed_sequences(docs: DataFrame, ranks_file: str, capacity: int = CAPACITY)
                 rows.append((doc_id, n, start, len(ids), sequence_id, offset, ids.astype("<u4").tobytes()))
                 offset += len(ids)
             sequence_id, held = sequence_id + 1, held + offset
-            if held > 1 << 20:
+            if held > 1 << 18:
                 yield _batch(rows)
                 rows, held = [], 0
         if rows:
@@ -135,7 +136,7 @@ _COLUMNS = [("doc_id", "long"), ("doc_tokens", "long"), ("start", "long"), ("len
 
 def _filled(it: Iterator[pa.RecordBatch], encode, packer: HarmonicPacker) -> Iterator[list[Piece]]:
     end = np.array([END_OF_DOCUMENT], np.uint32)
-    for batch in it:
+    for batch in in_slices(it):
         for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
             yield from packer.add(doc_id.as_py(), np.concatenate([encode(text.as_py() or ""), end]))
     yield from packer.finish()
