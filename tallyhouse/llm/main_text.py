@@ -28,19 +28,26 @@ _BLOCK = frozenset(
     "thead tr ul".split())
 #: Elements that never hold article text.
 _FURNITURE = frozenset(
-    "aside button canvas dialog footer form head iframe menu nav noscript object script select style svg template "
-    "textarea".split())
+    "aside button canvas dialog footer head iframe label legend menu nav noscript object script select style svg "
+    "template textarea".split())
+#: Elements that a page's head may hold; any other one ends a head that was left open.
+_IN_HEAD = frozenset("base head html link meta noscript script style template title".split())
 _FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu navigation search "
                              "toolbar".split())
 _FURNITURE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|newsletter|subscribe|popup|"
     r"modal|sidebar|menu|nav|navbar|navigation|breadcrumbs?|footer|comments?|disqus|replies|share|sharing|social|"
     r"related|widget)(?:$|[\s_-])", re.I)
+#: The same for parts of an article, whose ids often repeat the words of their headings.
+_COMMENT_NAMES = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|replies)(?:$|[\s_-])", re.I)
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: An element that starts ends an open one of these kinds, as pages leave out their end tags.
 _ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "td": ("td", "th"), "th": ("td", "th"),
          "option": ("option",)}
 
 
+#: How much more content than any marked article the rest of a page must hold to be its article.
+TEASER_FACTOR = 3
 #: Blocks whose text belongs to the element around them.
 _PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 pre".split())
 
@@ -61,8 +68,8 @@ class Line:
 class _Lines(HTMLParser):
     """Turns parser events into lines. Furniture yields no lines but counts as a gap.
 
-    A block that is furniture by its name alone is judged at the end of the page: it stays if it is or holds
-    an article, or holds most of the page's text.
+    A form, or a block that is furniture by its name alone, is judged at the end of the page: it stays if it is
+    or holds an article, or holds most of the page's text.
     """
 
     def __init__(self) -> None:
@@ -80,6 +87,8 @@ class _Lines(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
+        if self.count["head"] and tag not in _IN_HEAD:
+            self._close("head")
         if tag in _BLOCK:
             self._end_line()
             if self.count["p"]:
@@ -146,8 +155,16 @@ class _Lines(HTMLParser):
                     or re.search(r"display\s*:\s*none", attrs.get("style") or ""))
 
     def _is_named_furniture(self, tag: str, attrs: dict[str, str | None]) -> bool:
-        names = f"{attrs.get('class') or ''} {attrs.get('id') or ''}"
-        return names != " " and tag not in ("html", "body", "main") and bool(_FURNITURE_NAMES.search(names))
+        if tag == "form":
+            return True
+        if not attrs or tag in ("html", "body", "main"):
+            return False
+        name, kinds = attrs.get("id") or "", attrs.get("class") or ""
+        if tag in _HEADINGS:
+            name = ""
+        elif tag == "section" and self.region and not _COMMENT_NAMES.search(name):
+            name = ""
+        return bool(_FURNITURE_NAMES.search(f"{kinds} {name}"))
 
     def _close(self, tag: str) -> None:
         """Close the innermost open ``tag`` and whatever was left open inside."""
@@ -171,7 +188,8 @@ def content_lines(lines: list[Line], spread: float = 1.5) -> list[Line]:
     """The lines of the article.
 
     Lines cluster as content where the smoothed ratio reaches its standard deviation. If the page
-    marks articles, the one with most content is taken whole. If not, everything from the first
+    marks articles, the one with most content is taken whole, unless the text outside them holds
+    ``TEASER_FACTOR`` times as much: then they are teasers beside it. If there are none, everything from the first
     content line (or the heading right before it) to the last is, and so are the paragraphs next to these in
     the same element, but for lines that are mostly links.
     """
@@ -184,8 +202,12 @@ def content_lines(lines: list[Line], spread: float = 1.5) -> list[Line]:
     dense = smooth >= smooth.std()
     mass: Counter[int] = Counter()
     for line, content in zip(lines, dense, strict=True):
-        if line.region:
-            mass[line.region] += len(line.text) * (1 if content else 0.1)
+        mass[line.region] += (len(line.text) - line.linked) * (1 if content else 0.1)
+    del mass[0]
+    outside = sum(len(line.text) - line.linked for line, content in zip(lines, dense, strict=True)
+                  if content and not line.region and not line.named)
+    if mass and outside > TEASER_FACTOR * max(mass.values()):
+        return content_lines([line for line in lines if not line.region], spread)
     if mass:
         best = max(mass, key=lambda region: (mass[region], -region))
         return [line for line in lines if line.region == best]

@@ -75,7 +75,7 @@ def shard_share(draws: np.ndarray, shards: int, shard: int, seed: int) -> tuple[
 def mixed_documents(docs: DataFrame, mix: Mix | None = None) -> DataFrame:
     """What the mix takes of each row of ``docs`` (``doc_id``, ``source``, ``text``).
 
-    Returns ``doc_id``, ``size`` (words), ``source_size``, ``target`` (both of its source) and
+    Returns ``doc_id``, ``source``, ``size`` (words), ``source_size``, ``target`` (both of its source) and
     ``shards``: the shard of each copy that the mix holds, empty if it holds none. A source's last
     block is taken in part: its documents, in random order, are taken while they fit, so sources
     come close to their targets with whole documents. A NULL text has no words; a NULL source is a
@@ -96,7 +96,7 @@ def mixed_documents(docs: DataFrame, mix: Mix | None = None) -> DataFrame:
         [(i, r.source, r["size"], float(t), max(1, -(-r["size"] // mix.block_words), -(-r.n // mix.block_docs)))
          for i, (r, t) in enumerate(zip(sources, aims, strict=True))],
         "source_no long, source string, source_size long, target double, n_blocks long"), "mixture-sources")
-    placed = (sized.join(table, sized.source.eqNullSafe(table.source))
+    placed = (sized.join(table, sized.source.eqNullSafe(table.source)).drop(table.source)
               .withColumn("block", F.pmod(F.xxhash64(F.lit(mix.seed), "doc_id"), "n_blocks")))
 
     blocks = stored(_drawn_blocks(placed, mix), "mixture-blocks")
@@ -109,7 +109,7 @@ def mixed_documents(docs: DataFrame, mix: Mix | None = None) -> DataFrame:
         .groupBy("source_no").applyInPandas(_first_fit(mix.seed), "doc_id long"), "mixture-last-blocks")
     return (placed.join(shards, ["source_no", "block"], "left")
             .join(fitting.distinct().withColumn("fits", F.lit(True)), "doc_id", "left")
-            .select("doc_id", "size", "source_size", "target", F.expr(
+            .select("doc_id", "source", "size", "source_size", "target", F.expr(
                 "CASE WHEN shards IS NULL THEN array() WHEN partly AND fits IS NULL "
                 "THEN slice(shards, 1, size(shards) - 1) ELSE shards END").alias("shards")))
 
@@ -171,11 +171,13 @@ def _first_fit(seed: int):
 
 def mixed_corpus(docs: DataFrame, mix: Mix | None = None) -> DataFrame:
     """The mix itself: each taken copy of a document as a row with the columns of ``docs``, dealt to
-    tasks by shard and shuffled within it."""
+    tasks by shard and shuffled within it. Rows that share doc_id and source are taken alike, also
+    those without either."""
     mix = mix or Mix()
-    taken = (mixed_documents(docs, mix).where("size(shards) > 0").dropDuplicates(["doc_id"])
-             .select("doc_id", F.col("shards").alias("_shards")))
-    copies = docs.join(taken, "doc_id").select(
+    taken = (mixed_documents(docs, mix).where("size(shards) > 0").dropDuplicates(["doc_id", "source"])
+             .select(F.col("doc_id").alias("_doc_id"), F.col("source").alias("_source"), F.col("shards").alias("_shards")))
+    same = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & F.col("source").eqNullSafe(F.col("_source"))
+    copies = docs.join(taken, same).select(
         *docs.columns, F.posexplode("_shards").alias("_pass", "_shard"))
     return (copies.repartition("_shard")
             .sortWithinPartitions("_shard", F.xxhash64(F.lit(mix.seed), "doc_id", "_pass"))

@@ -11,13 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.tables import SPACE, corpus_table, let
+from tallyhouse.llm.tables import SPACE, corpus_table, let, stored
 
 BUCKETS = 1 << 16
 #: Expected occurrences that a bucket needs before its ratio counts at more than half.
 PRIOR_COUNT = 10.0
-#: Most trusted documents whose n-grams are counted; their ids are sent to every task.
-MOST_TRUSTED = 20_000
 LEAST_SCORE = -0.25
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
@@ -85,12 +83,11 @@ def text_counts(text: Column) -> Column:
 def ngram_weights(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """One row, ``weights``: the log likelihood ratio of every bucket, trusted against all.
 
-    ``trusted`` holds ``doc_id``; at most ``MOST_TRUSTED`` of them are counted, chosen by hash.
-    All of ``docs`` are counted for the corpus. Buckets seen rarely are drawn towards zero.
+    ``trusted`` holds ``doc_id``. All of its documents are counted, and all of ``docs`` for the corpus. Buckets seen rarely are drawn towards zero.
     """
-    chosen = (trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_TRUSTED)
-              .withColumn("trusted", F.lit(1)))
-    counts = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left")
+    # Stored, the ids have a size that Spark knows: few are sent to every task, many are joined by key.
+    chosen = stored(trusted.select("doc_id").distinct().withColumn("trusted", F.lit(1)), "trusted-documents")
+    counts = (docs.select("doc_id", "text").join(chosen, "doc_id", "left")
               .select("trusted", F.explode(_ngrams(F.col("text"))).alias("ngram"))
               .groupBy(_bucket(F.col("ngram")).alias("bucket")).agg(F.count("*").alias("everywhere"), F.count("trusted").alias("trusted")))
     every = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket"))

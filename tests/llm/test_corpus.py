@@ -58,6 +58,12 @@ def test_mixture_comes_close_to_its_targets(spark):
     assert corpus.columns == frame.columns and corpus.count() == sum(len(r.shards) for r in got)
 
 
+def test_mixed_corpus_keeps_rows_without_ids_apart(spark):
+    rows = [(None, "one two", "a", "x"), (None, "three four", "b", "x"), (7, "five six", None, "x"), (7, "seven", "b", "x")]
+    got = collections.Counter(r.text for r in mixed_corpus(spark.createDataFrame(rows, DOCS), Mix(share=2)).collect())
+    assert got == {text: 2 for _, text, *_ in rows}
+
+
 def test_mixture_of_nothing(spark):
     assert mixed_documents(spark.createDataFrame([], DOCS)).collect() == []
 

@@ -7,7 +7,7 @@ import pytest
 
 from tallyhouse.llm.chat_format import conversation_digests, escape, formatted_conversations, read_turns, unescape
 from tallyhouse.llm.chat_template import TemplateError, compile_template
-from tallyhouse.llm.main_text import extracted_pages, main_text
+from tallyhouse.llm.main_text import _Lines, content_lines, extracted_pages, main_text
 from tallyhouse.llm.web_archive import parse_records, read_archives, transactions, write_archives
 
 PAGE = """<html><head><title>No</title><style>p{}</style></head><body><header><h1>Site</h1></header>
@@ -25,7 +25,7 @@ def test_article_without_furniture():
 
 def test_page_without_article_mark():
     words = "Plain text of some length that goes on for a while. " * 5
-    links = "".join(f"<li><a href='/{i}'>Link {i}</a></li>" for i in range(12))
+    links = "".join(f"<li><a href='/{i}'>Link {i}</a></li>" for i in range(6))
     page = f"<body><ul>{links}</ul><h2>Heading</h2><p>{words}</p><p>Short.</p><p>{words}</p><ul>{links}</ul>"
     assert main_text(page) == "\n".join(["Heading", words.strip(), "Short.", words.strip()])
 
@@ -43,6 +43,38 @@ def test_short_paragraphs_around_a_long_one_stay():
     assert main_text(page) == "\n".join(texts)
 
 
+WORDS = ("Some plain words stand here. " * 8).strip()
+
+
+@pytest.mark.parametrize(("page", "text"), [
+    (f"<html><head><title>x</title><body><h1>Head</h1><p>{WORDS}</p>", f"Head\n{WORDS}"),
+    (f"<form id='page'><nav><a href='x'>menu</a></nav><article><p>{WORDS}</p></article></form>", WORDS),
+    (f"<form><label>Name</label><input><button>Go</button></form><h1>Head</h1><p>{WORDS}</p>", f"Head\n{WORDS}"),
+    (f"<article><h2 id='related-work'>Related</h2><section id='menu'><h3 id='cookies'>Cakes</h3><p>{WORDS}</p></section>"
+     "<section id='comments'><p>A reader wrote.</p></section></article>", f"Related\nCakes\n{WORDS}"),
+    (f"<article><p>A teaser.</p></article><div><p>{WORDS}</p><p>{WORDS}</p></div>", f"{WORDS}\n{WORDS}"),
+], ids=["head left open", "page-wide form", "search form", "ids from headings", "teaser"])
+def test_whole_articles_stay(page, text):
+    assert main_text(page) == text
+
+
+def test_smoothing_leaves_out_a_lone_long_line():
+    lone = " ".join(["All rights are kept, and nothing here may be copied."] * 6)
+    links = "".join(f"<li>item {i}</li>" for i in range(6))
+    page = f"<div><h1>Head</h1>{f'<p>{WORDS}</p>' * 5}</div><ul>{links}</ul><div><p>{lone}</p></div><ul>{links}</ul>"
+    lines = _lines(page)
+    assert lone not in [line.text for line in content_lines(lines)]
+    assert lone in [line.text for line in content_lines(lines, spread=0.01)]
+    assert main_text(page).count(WORDS) == 5
+
+
+def _lines(page):
+    parser = _Lines()
+    parser.feed(page)
+    parser.close()
+    return parser.lines
+
+
 @pytest.mark.parametrize("page", [None, "", "<", "<!--", "<article>", "</p></div>", "<script>x", "<p" * 2000, "<b>" * 5000])
 def test_broken_pages(page):
     assert isinstance(main_text(page), str)
