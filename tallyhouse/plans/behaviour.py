@@ -5,13 +5,16 @@ Each job takes (spark, source_dir).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.time import month_start
 from tallyhouse.plans.models import Warehouse
 from tallyhouse.plans.replay import replayed_marks
 from tallyhouse.plans.reports import price_changes
+from tallyhouse.session import run_folder
 
 
 def shopper_retention_by_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -113,3 +116,72 @@ def seller_revenue_change_by_delivery(spark: SparkSession, source_dir: str) -> D
             .groupBy("effect.extracted_at", "seller_id")
             .agg(F.sum("effect.corrected").cast("decimal(28,2)").alias("corrected"),
                  F.sum("effect.late").cast("decimal(28,2)").alias("late")))
+
+
+def fifths(rows: DataFrame, measures: dict[str, Column]) -> dict[str, Column]:
+    """A score from 1 to 5 per measure, 5 for the largest fifth: 1 + the whole part of 5 * smaller rows / all rows.
+
+    Rows are counted per value, and the values ranged over tasks in order, so no task sorts them all. The driver sees
+    one row per task, measure and score.
+    """
+    spark, total = rows.sparkSession, rows.count()
+    values = (rows.select(F.inline(F.array(*(
+        F.struct(F.lit(name).alias("measure"), value.cast("decimal(38,2)").alias("value")) for name, value in measures.items()))))
+        .groupBy("measure", "value").agg(F.count("*").alias("n"))
+        .repartitionByRange("measure", "value").withColumn("part", F.spark_partition_id()))
+    path = run_folder(spark, "fifths")
+    values.write.parquet(path)  # kept, as the parts may differ when they are made again
+    values = spark.read.schema(values.schema).parquet(path)
+    parts = Window.partitionBy("measure").orderBy("part")
+    before = values.groupBy("measure", "part").agg(F.sum("n").alias("size")).select(
+        "measure", "part", (F.sum("size").over(parts) - F.col("size")).alias("before"))
+    smaller = F.col("before") + F.sum("n").over(Window.partitionBy("measure", "part").orderBy("value")) - F.col("n")
+    starts = (values.join(before, ["measure", "part"])
+              .select("measure", "value", smaller.alias("smaller"))
+              .groupBy("measure", F.expr(f"1 + 5 * smaller div {max(total, 1)}").alias("score")).agg(F.min("value").alias("least"))
+              .collect())
+    return {name: sum((F.when(value.cast("decimal(38,2)") >= F.lit(least), score - lower).otherwise(0)
+                       for lower, score, least in _steps([r for r in starts if r.measure == name])), F.lit(0)).cast("int")
+            for name, value in measures.items()}
+
+
+def _steps(starts: list) -> list[tuple]:
+    """The score below each start, its own score, and its least value."""
+    ordered = sorted((row.score, row.least) for row in starts)
+    return [(lower, score, least) for lower, (score, least) in zip([0, *(score for score, _ in ordered)], ordered, strict=False)]
+
+
+def shopper_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every shopper's last purchase, number of purchases and revenue, each with a score from 1 to 5."""
+    dated = Warehouse(spark, source_dir).current().where("shopper_id IS NOT NULL AND sold_at IS NOT NULL")
+    # Repeats shrink to one row per purchase before the shoppers are counted.
+    shoppers = (dated.groupBy("shopper_id", "purchase_id").agg(F.max("sold_at").alias("sold_at"), F.sum("amount").alias("amount"))
+                .groupBy("shopper_id").agg(F.max("sold_at").cast("date").alias("last_sold_on"), F.count("*").alias("purchases"),
+                                           F.sum("amount").cast("decimal(28,2)").alias("revenue")))
+    path = run_folder(spark, "shopper-segments")
+    shoppers.write.parquet(path)
+    shoppers = spark.read.schema(shoppers.schema).parquet(path)
+    return shoppers.withColumns(fifths(shoppers, {
+        "recency": F.unix_date("last_sold_on"), "frequency": F.col("purchases"), "money": F.col("revenue")}))
+
+
+def product_demand_forecast(spark: SparkSession, source_dir: str, next_month: dt.date = dt.date(2025, 1, 1),
+                            months_back: int = 24) -> DataFrame:
+    """Units of each product forecast for ``next_month`` and, to compare with what was sold, for the six months before.
+
+    A forecast is the mean of the product's months up to ``months_back`` before, those since its first sale, so later
+    sales never change it. Purchases shrink to one row per product and month first.
+    """
+    current = Warehouse(spark, source_dir).current()
+    units = (current.where("product_id IS NOT NULL AND sold_at IS NOT NULL AND quantity IS NOT NULL")
+             .groupBy("product_id", month_start("sold_at").alias("sold_in")).agg(F.sum("quantity").alias("units")))
+    until, month = F.lit(next_month), F.expr("INTERVAL 1 MONTH")
+    asked = F.explode(F.sequence(F.add_months(until, -6), until, month)).alias("month")
+    products = units.groupBy("product_id").agg(F.min("sold_in").alias("first")).select("product_id", "first", asked).where("first < month")
+    age = F.months_between("month", "sold_in")
+    sold = units.select("*", asked).where((age >= 0) & (age <= months_back)).groupBy("product_id", "month").agg(
+        F.sum(F.when(age > 0, F.col("units"))).alias("before"), F.sum(F.when(age == 0, F.col("units"))).alias("sold"))
+    months = F.least(F.lit(months_back), F.months_between("month", "first"))
+    return products.join(sold, ["product_id", "month"], "left").select(
+        "product_id", "month", F.greatest(F.lit(0.0), F.coalesce("before", F.lit(0)) / months).alias("units_forecast"),
+        F.when(F.col("month") < until, F.coalesce("sold", F.lit(0))).cast("long").alias("units_sold"))
