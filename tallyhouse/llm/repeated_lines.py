@@ -9,10 +9,13 @@ merge, so passages of any length are found from their windows. Everything is Dat
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.tables import corpus_table, let, stored
+from tallyhouse.llm.tables import SPACE, corpus_table, let, may_be_among, stored
 
 WINDOW = 3
 WORDS = 20
@@ -22,6 +25,8 @@ _SPACE_CHARS = " \t\n\x0b\f\r"
 _SPACELESS = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}"
 #: A word; characters of scripts that don't part words count as one each.
 _WORD = rf"(?:[{_SPACELESS}]|[^\x20\x09-\x0D{_SPACELESS}]+)"
+#: Ranges that hold all characters of those scripts, and some others. They are much faster to look for than scripts.
+_MAYBE_SPACELESS = r"[\u2E80-\u9FFF\uF900-\uFAFF\uFF00-\uFFEF\x{16FE0}-\x{3FFFF}]"
 
 
 def line_windows(docs: DataFrame) -> DataFrame:
@@ -41,28 +46,35 @@ def line_windows(docs: DataFrame) -> DataFrame:
 
 def word_windows(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``place`` (the first word's number in the document) and two hashes of every word window."""
+    def has_less_near(pairs: Column, x: Column, i: Column) -> Column:
+        # The nearest come first: most words have a lesser one beside them, and the others then aren't looked at.
+        near = (F.get(pairs, i + side * k) < x for k in range(1, NEIGHBOURS + 1) for side in (1, -1))
+        return F.coalesce(reduce(or_, near), F.lit(False))
+
     def starts(hashes: Column) -> Column:
         pairs = F.transform(hashes, lambda h, i: F.xxhash64(h, F.get(hashes, i + 1)))
-        return let(pairs, lambda p: F.filter(
-            F.transform(p, lambda x, i: F.when((i <= F.size(p) - WORDS) & (x <= F.least(
-                *(F.get(p, i + k) for k in range(-NEIGHBOURS, NEIGHBOURS + 1)))), i)), lambda i: i.isNotNull()))
+        return let(pairs, lambda p: F.filter(F.transform(p, lambda x, i: F.when(
+            (i <= F.size(p) - WORDS) & ~has_less_near(p, x, i), i)), lambda i: i.isNotNull()))
 
     def windows(hashes: Column) -> Column:
         return F.transform(starts(hashes), lambda i: let(F.slice(hashes, i + 1, WORDS), lambda w: F.struct(
             i.alias("place"), F.xxhash64(w).alias("hash"), F.hash(w).alias("check"))))
 
-    words = F.regexp_extract_all("text", F.lit(_WORD), F.lit(0))
+    words = F.when(F.col("text").rlike(_MAYBE_SPACELESS), F.regexp_extract_all("text", F.lit(_WORD), F.lit(0))).otherwise(
+        F.split(F.btrim("text", F.lit(_SPACE_CHARS)), SPACE))
     return docs.select("doc_id", F.inline(let(F.transform(words, lambda w: F.xxhash64(w)), windows)))
 
 
 def _later_occurrences(windows: DataFrame) -> DataFrame:
     """The windows that repeat an earlier one, with that one as ``first``. "Earlier" is by doc_id, then by place."""
     key = ["hash", "check"]
-    # The minimum is taken within tasks first, and the join back can be split at a frequent passage.
-    repeated = (windows.groupBy(*key).agg(
+    # The minimum is taken within tasks first. Once it is stored, the join back can be split at a frequent passage,
+    # and windows that don't repeat needn't be moved for it.
+    repeated = stored(windows.groupBy(*key).agg(
         F.min(F.struct("doc_id", *(c for c in windows.columns if c not in ("doc_id", *key)))).alias("first"),
-        F.count("*").alias("n")).where("n > 1").drop("n"))
-    return windows.join(repeated, key).where("NOT (doc_id <=> first.doc_id AND place = first.place)")
+        F.count("*").alias("n")).where("n > 1").drop("n"), "repeated-windows")
+    return may_be_among(windows.where("doc_id IS NOT NULL"), repeated, "hash").join(repeated, key).where(
+        "NOT (doc_id <=> first.doc_id AND place = first.place)")
 
 
 def repeated_line_numbers(docs: DataFrame) -> DataFrame:
@@ -78,28 +90,37 @@ def repeated_line_numbers(docs: DataFrame) -> DataFrame:
 
 def repeated_word_ranges(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``ranges``, the first and last numbers of words in word windows that repeat an
-    earlier one. The first occurrence's own words are left alone."""
+    earlier one, merged where they overlap or touch, in order. The first occurrence's own words are left alone."""
     start = F.when(F.expr("doc_id <=> first.doc_id"), F.greatest("place", F.col("first.place") + WORDS)).otherwise(
         F.col("place"))
-    last = F.col("place") + (WORDS - 1)
-    return (_later_occurrences(stored(word_windows(docs), "repeated-word-windows"))
-            .select("doc_id", F.struct(start.alias("start"), last.alias("last")).alias("range"))
-            .where("range.start <= range.last").groupBy("doc_id").agg(F.collect_list("range").alias("ranges")))
+    covered = (_later_occurrences(stored(word_windows(docs), "repeated-word-windows"))
+               .select("doc_id", start.alias("start"), (F.col("place") + (WORDS - 1)).alias("last"))
+               .where("start <= last"))
+    document = Window.partitionBy("doc_id").orderBy("start", "last")
+    before = F.max("last").over(document.rowsBetween(Window.unboundedPreceding, -1))
+    return (covered.withColumn("is_new", F.coalesce(F.col("start") > before + 1, F.lit(True)).cast("int"))
+            .withColumn("run", F.sum("is_new").over(document.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+            .groupBy("doc_id", "run").agg(F.min("start").alias("start"), F.max("last").alias("last"))
+            .groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "last"))).alias("ranges")))
 
 
 def _without_words(text: Column, ranges: Column) -> Column:
-    """``text`` without the words in ``ranges``. Its line breaks all stay."""
+    """``text`` without the words in ``ranges``, which are in order and apart. Its line breaks all stay."""
+    def part(words: Column, first: Column, end: Column) -> Column:
+        return F.array_join(F.slice(words, first + 1, end - first), "")
+
     def left(words: Column) -> Column:
-        gone = F.array_distinct(F.flatten(F.transform(ranges, lambda r: F.sequence(r["start"], r["last"]))))
-        stay = let(gone, lambda g: F.array_sort(F.concat(
-            F.transform(g, lambda i: F.struct(i.alias("i"), F.lit(False).alias("stays"))),
-            F.transform(F.array_except(F.sequence(F.lit(0), F.size(words) - 1), g),
-                        lambda i: F.struct(i.alias("i"), F.lit(True).alias("stays"))))))
-        return let(stay, lambda s: F.array_join(F.transform(words, lambda w, i: F.when(
-            F.get(s, i)["stays"], w).otherwise(F.regexp_replace(w, r"[^\n]", ""))), ""))
+        kept_from = F.transform(ranges, lambda r, i: F.when(i == 0, 0).otherwise(F.get(ranges, i - 1)["last"] + 1))
+        return F.concat(
+            F.array_join(let(kept_from, lambda begin: F.transform(ranges, lambda r, i: F.concat(
+                part(words, F.get(begin, i), r["start"]),
+                F.regexp_replace(part(words, r["start"], r["last"] + 1), r"[^\n]+", "")))), ""),
+            part(words, F.element_at(ranges, -1)["last"] + 1, F.size(words)))
 
-    words = F.regexp_extract_all(text, F.lit(rf"[\x20\x09-\x0D]*{_WORD}"), F.lit(0))
-    return F.concat(let(words, left), F.regexp_extract(text, r"[\x20\x09-\x0D]*\z", 0))
+    spaces = r"[\x20\x09-\x0D]*"
+    words = F.when(text.rlike(_MAYBE_SPACELESS), F.regexp_extract_all(text, F.lit(spaces + _WORD), F.lit(0))).otherwise(
+        F.regexp_extract_all(text, F.lit(spaces + r"[^\x20\x09-\x0D]+"), F.lit(0)))
+    return F.concat(let(words, left), F.regexp_extract(text, spaces + r"\z", 0))
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -119,19 +140,26 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
         F.col("ranges").alias("_ranges"))
     shorter = F.when(F.col("_ranges").isNull(), F.col("text")).otherwise(_without_words(F.col("text"), F.col("_ranges")))
 
-    def lines(after: Column) -> Column:
-        return let(F.split("text", "\n"), lambda before: F.transform(after, lambda line, i: F.struct(
-            i.alias("no"), line.alias("line"), (F.array_contains("_lines", i) | (line != F.get(before, i))).alias("cut"),
-            (F.array_contains("_lines", i) | (line != F.get(before, i)) & (F.btrim(line, F.lit(_SPACE_CHARS)) == ""))
-            .alias("gone"))))
+    def changed(before: Column, after: Column) -> Column:
+        """Numbers of the lines that lost words, each with whether none are left."""
+        return F.filter(F.transform(after, lambda line, i: F.when(line != F.get(before, i), F.struct(
+            i.alias("no"), (F.btrim(line, F.lit(_SPACE_CHARS)) == "").alias("gone")))), lambda x: x.isNotNull())
+
+    def result(after: Column, cut: Column) -> Column:
+        # These set functions look numbers up by hash, so long documents cost no more per line than short ones.
+        gone = F.array_union("_lines", F.filter(cut, lambda x: x["gone"])["no"])
+        kept = F.array_except(F.transform(after, lambda _, i: i), gone)
+        return F.struct(F.array_join(F.transform(kept, lambda i: F.get(after, i)), "\n").alias("text"),
+                        F.array_sort(F.array_union("_lines", cut["no"])).alias("removed"))
 
     others = [c for c in docs.columns if c not in ("text", "removed")]
-    result = F.when(F.col("_doc_id").isNotNull(), let(let(F.split(shorter, "\n"), lines), lambda x: F.struct(
-        F.array_join(F.transform(F.filter(x, lambda y: ~y["gone"]), lambda y: y["line"]), "\n").alias("text"),
-        F.transform(F.filter(x, lambda y: y["cut"]), lambda y: y["no"]).alias("removed")))).otherwise(
+    cleaned = let(F.split(shorter, "\n"), lambda after: let(
+        F.when(F.col("_ranges").isNotNull(), let(F.split("text", "\n"), lambda before: changed(before, after))).otherwise(
+            F.array().cast("array<struct<no: int, gone: boolean>>")), lambda cut: result(after, cut)))
+    whole = F.when(F.col("_doc_id").isNotNull(), cleaned).otherwise(
         F.struct("text", F.array().cast("array<int>").alias("removed")))
     return docs.join(removed, F.col("doc_id") == F.col("_doc_id"), "left").select(
-        *others, let(result, lambda r: r).alias("_result")).select(*others, "_result.text", "_result.removed")
+        *others, let(whole, lambda r: r).alias("_result")).select(*others, "_result.text", "_result.removed")
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
