@@ -25,8 +25,10 @@ CAPTURES_PER_FILE = 1000
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
-def _record_id(kind: str, page_id: Column, digest: Column) -> Column:
-    hexes = F.md5(F.concat_ws("|", F.lit(kind), page_id.cast("string"), digest).cast("binary"))
+def _record_id(kind: str, page_id: Column, row: Column | None = None) -> Column:
+    """``row`` tells rows apart that share a page_id and a payload; the one that others refer to has none."""
+    parts = [F.lit(kind), page_id.cast("string"), F.col("digest"), *([] if row is None else [row.cast("string")])]
+    hexes = F.md5(F.concat_ws("|", *parts).cast("binary"))
     return F.concat(F.lit("<urn:uuid:"), F.regexp_replace(hexes, "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-"), F.lit(">"))
 
 
@@ -43,18 +45,27 @@ def write_archives(pages: DataFrame, path: str) -> None:
     Payloads are UTF-8; NULL is an empty one. Of equal payloads of ``LEAST_REVISITED_BYTES`` or more, the
     one with the smallest page_id is a response and the others revisit it. White space and control
     characters in URLs are written as %20. Only groups of equal payloads are joined to the pages.
+
+    Every row is a capture of its own, also where rows repeat or lack a page_id. If several rows share the smallest
+    page_id and the payload, all are responses, and revisits name that page but no single record.
     """
     payload = pages.select("page_id", F.regexp_replace("url", r"[\x00-\x20\x7F]", "%20").alias("url"),
                            F.coalesce("html", F.lit("")).alias("html"))
     digested = payload.withColumn("digest", F.sha2("html", 256)).withColumn("bytes", F.octet_length("html"))
-    firsts = stored(digested.where(F.col("bytes") >= LEAST_REVISITED_BYTES).groupBy("digest").agg(
-        F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1 AND first IS NOT NULL").drop("n"),
-        "archive-repeated-payloads")
+    firsts = stored(digested.where(F.col("bytes") >= LEAST_REVISITED_BYTES)
+                    .groupBy("digest", "page_id").agg(F.count("*").alias("rows"))
+                    .groupBy("digest").agg(F.min(F.when(F.col("page_id").isNotNull(), F.struct("page_id", "rows"))).alias("least"),
+                                           F.sum("rows").alias("n"))
+                    .where("n > 1 AND least IS NOT NULL")
+                    .select("digest", F.col("least.page_id").alias("first"), (F.col("least.rows") == 1).alias("is_one_row")),
+                    "archive-repeated-payloads")
     marked = digested.join(firsts, "digest", "left").withColumn(
-        "refers_to", F.expr("CASE WHEN first IS NOT NULL AND NOT (page_id <=> first) THEN first END"))
+        "refers_to", F.expr("CASE WHEN first IS NOT NULL AND NOT (page_id <=> first) THEN first END")).withColumn(
+        "row", F.monotonically_increasing_id())
 
     revisit, digest = F.col("refers_to").isNotNull(), F.concat(F.lit("sha256:"), F.col("digest"))
-    response_id = _record_id("response", F.col("page_id"), F.col("digest"))
+    row = F.when(F.col("is_one_row") & F.col("refers_to").isNull(), None).otherwise(F.col("row"))  # NULL is left out
+    response_id = _record_id("response", F.col("page_id"), row)
     date = F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
     common = {"WARC-Date": date, "WARC-Target-URI": F.col("url")}
     http = F.concat(F.lit(f"HTTP/1.1 200 OK{END}Content-Type: text/html; charset=utf-8{END}Content-Length: "),
@@ -62,17 +73,17 @@ def write_archives(pages: DataFrame, path: str) -> None:
     response = _record({
         "WARC-Type": F.when(revisit, "revisit").otherwise("response"), "WARC-Record-ID": response_id, **common,
         "WARC-Payload-Digest": digest, "WARC-Profile": F.when(revisit, REVISIT_PROFILE),
-        "WARC-Refers-To": F.when(revisit, _record_id("response", F.col("refers_to"), F.col("digest"))),
+        "WARC-Refers-To": F.when(revisit & F.col("is_one_row"), _record_id("response", F.col("refers_to"))),
         "Content-Type": F.lit("application/http;msgtype=response")},
         F.concat(http, F.when(revisit, "").otherwise(F.col("html"))))
     host = F.coalesce(F.regexp_extract("url", "^[a-zA-Z]+://([^/?#]*)", 1), F.lit(""))
     target = F.coalesce(F.regexp_extract("url", "^[a-zA-Z]+://[^/?#]*([^#]*)", 1), F.lit(""))
     request = _record({
-        "WARC-Type": F.lit("request"), "WARC-Record-ID": _record_id("request", F.col("page_id"), F.col("digest")), **common,
+        "WARC-Type": F.lit("request"), "WARC-Record-ID": _record_id("request", F.col("page_id"), row), **common,
         "WARC-Concurrent-To": response_id, "Content-Type": F.lit("application/http;msgtype=request")},
         F.concat(F.lit("GET "), F.when(target == "", "/").otherwise(target), F.lit(f" HTTP/1.1{END}Host: "), host, F.lit(END * 2)))
     metadata = _record({
-        "WARC-Type": F.lit("metadata"), "WARC-Record-ID": _record_id("metadata", F.col("page_id"), F.col("digest")), **common,
+        "WARC-Type": F.lit("metadata"), "WARC-Record-ID": _record_id("metadata", F.col("page_id"), row), **common,
         "WARC-Concurrent-To": response_id, "Content-Type": F.lit("application/warc-fields")},
         F.concat_ws("", *(F.concat(F.lit(f"{name}: "), F.col(column).cast("string"), F.lit(END)) for name, column in (
             ("page-id", "page_id"), ("payload-bytes", "bytes"), ("refers-to-page-id", "refers_to")))))

@@ -89,13 +89,13 @@ def test_pages_keep_other_columns(spark):
 def test_archives_round_trip(spark, tmp_path):
     long = "é" * 80 + "\r\n\r\nWARC/1.1\r\n"
     rows = [(3, "http://a.example/x y", long), (1, None, long), (2, "http://b.example?q", long), (4, "u", None), (5, "u", ""),
-            (6, "u", "short"), (7, "u", "short"), (1, None, long)]
+            (6, "u", "short"), (7, "u", "short"), (3, "http://a.example/x y", long), (7, "u", "short")]
     path = str(tmp_path / "archive")
     write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), path)
     records = read_archives(spark, path)
     assert records.count() == 3 * len(rows)
     got = transactions(records).collect()
-    assert len(got) == len(rows) - 1  # a row given twice is one capture
+    assert len(got) == len(rows)  # a row given twice is two captures
     first = next(r for r in got if r.metadata.payload.startswith(b"page-id: 1\r"))
     for r in got:
         fields = dict(line.split(": ") for line in bytes(r.metadata.payload).decode().split("\r\n") if line)
@@ -108,6 +108,17 @@ def test_archives_round_trip(spark, tmp_path):
             assert (r.response.record_type, bytes(r.response.payload).decode()) == ("response", html)
 
 
+def test_archives_keep_every_row_without_an_id_or_with_a_repeated_one(spark, tmp_path):
+    long = "x" * 200
+    rows = [(None, "u", "short"), (None, "v", "short"), (None, "u", "short"), (1, "u", long), (1, "u", long), (2, "u", long), (None, "u", long)]
+    path = str(tmp_path / "archive")
+    write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), path)
+    got = transactions(read_archives(spark, path)).collect()
+    assert sorted(r.response.target_uri for r in got) == ["u"] * 6 + ["v"]
+    revisits = [bytes(r.metadata.payload).decode() for r in got if r.response.record_type == "revisit"]
+    assert len(revisits) == 2 and all("refers-to-page-id: 1" in fields for fields in revisits)
+
+
 def test_archive_parser_reads_gzip_and_reports_damage():
     record = b"WARC/1.1\r\nWARC-Type: metadata\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n"
     assert [block for _, block in parse_records(gzip.compress(record) + gzip.compress(record))] == [b"hello"] * 2
