@@ -38,6 +38,8 @@ SCORE_SCALE = 2_000_000
 CONTAINER_SIZE, TRIE_SIZE = 1 << 12, 1 << 18
 #: Hashes in a run, and the bits that tell its bucket and its place there.
 RUN_KEYS, BUCKET_BITS, PLACE_BITS = 1 << 21, 12, 32
+#: Where the second part of a hash begins that is looked up in the bitmap of frequent ones.
+SECOND_PART = 18
 #: Bytes of text that are split into words at a time.
 BLOCK_BYTES = 1 << 20
 #: Groups in which a language's phrases are ranked before the best of all groups are.
@@ -185,14 +187,25 @@ def phrase_counts(docs: DataFrame) -> DataFrame:
     All phrases of up to LONGEST words that occur LEAST_COUNT times or more are there, and some rarer ones. The empty
     phrase stands for all words of its language.
     """
-    bits = bytearray(FILTER_BITS // 8)
-    for bucket, piece in bitmap_of(F.col("key"), frequent_keys(docs)).collect():
+    # Two parts of a hash are looked up, each in its half of the bitmap. With one alone, rare phrases that pass by
+    # chance would grow with the square of the corpus.
+    low = F.lit(FILTER_BITS - 1)
+    keys = frequent_keys(docs).select(F.explode(F.array(
+        F.col("key").bitwiseAND(low), F.shiftright("key", SECOND_PART).bitwiseAND(low) + FILTER_BITS)).alias("key"))
+    bits = bytearray(2 * FILTER_BITS // 8)
+    for bucket, piece in bitmap_of(F.col("key"), keys, 2 * FILTER_BITS).collect():
         bits[(bucket - 1) * len(piece):bucket * len(piece)] = piece
     known = docs.sparkSession.sparkContext.broadcast(bytes(bits))
 
+    def is_set(places: np.ndarray) -> np.ndarray:
+        bits = np.frombuffer(known.value, np.uint8)
+        return (bits[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
     def is_known(keys: np.ndarray) -> np.ndarray:
-        keys, bits = keys & np.uint64(FILTER_BITS - 1), np.frombuffer(known.value, np.uint8)
-        return (bits[keys >> np.uint64(3)] >> (keys & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+        low = np.uint64(FILTER_BITS - 1)
+        found = is_set(keys & low)
+        found[found] = is_set((keys[found] >> np.uint64(SECOND_PART) & low) + np.uint64(FILTER_BITS))
+        return found
 
     def batches(it: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, trie = Words(), PhraseTrie()
