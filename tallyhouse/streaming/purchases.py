@@ -9,7 +9,7 @@ each micro-batch commits under its epoch id, and an epoch already committed is
 skipped when a restart replays it, so no batch is lost or applied twice.
 
 Micro-batch boundaries follow the source; reading one delivery per trigger
-(``maxFilesPerTrigger=1`` with one file per delivery) makes each delivery one
+(``maxFilesPerTrigger`` files for each delivery) makes each delivery one
 micro-batch, which the watermark semantics below rely on.
 """
 
@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -53,6 +54,25 @@ def _once_per_epoch(store: TableStore, name: str, apply: Callable[[DataFrame, st
     return handle
 
 
+@contextmanager
+def _state_on_disk(spark: SparkSession):
+    """Within this, new queries keep their state in RocksDB on local disk, not in executors' memory."""
+    conf = {"spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true"}
+    before = {key: spark.conf.get(key, None) for key in conf}
+    try:
+        for key, value in conf.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def _run(stream_writer, checkpoint: str) -> None:
     query = stream_writer.option("checkpointLocation", checkpoint) \
         .trigger(availableNow=True).start()
@@ -179,8 +199,9 @@ def stream_dedup_purchases(stream: DataFrame, root: str) -> DataFrame:
     def apply(batch: DataFrame, key: str) -> None:
         store.append(DEDUP, batch, run_key=key)
 
-    _run(distinct.writeStream.outputMode("append")
-         .foreachBatch(_once_per_epoch(store, DEDUP, apply)), f"{root}/_checkpoints/dedup")
+    with _state_on_disk(spark):
+        _run(distinct.writeStream.outputMode("append")
+             .foreachBatch(_once_per_epoch(store, DEDUP, apply)), f"{root}/_checkpoints/dedup")
     return store.read(DEDUP, DEDUP_SCHEMA)
 
 

@@ -7,6 +7,8 @@ import tempfile
 import time
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from tallyhouse.sources.schemas import PURCHASES
 from tallyhouse.streaming import purchases as streams
 
@@ -74,3 +76,16 @@ def test_dedup_and_quarantine(spark):
     assert sorted((r.purchase_id, r.reason) for r in quarantined.collect()) == [
         (2, "shopper_id"), (3, "seller_id")]
     assert streams.accepted_rows(spark, root).count() == 3
+
+
+def test_seen_rows_are_kept_on_disk_whatever_the_session_says(spark):
+    root, key = tempfile.mkdtemp(prefix="stream-"), "spark.sql.streaming.stateStore.providerClass"
+    before, in_memory = spark.conf.get(key), "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    land(spark, f"{root}/landing", [row(1, D(2024, 1, 10), 1, "1.00", D(2024, 2, 1, 6))] * 2)
+    spark.conf.set(key, in_memory)
+    try:
+        assert streams.stream_dedup_purchases(streams.read_purchases_stream(spark, f"{root}/landing"), root).count() == 1
+        assert spark.conf.get(key) == in_memory
+    finally:
+        spark.conf.set(key, before)
+    assert "RocksDBStateStoreProvider" in spark.read.text(f"{root}/_checkpoints/dedup/offsets/0").agg(F.string_agg("value")).first()[0]
