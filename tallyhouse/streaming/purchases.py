@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from tallyhouse.functions.time import seconds_between
 from tallyhouse.functions.time import ntz_literal
 from tallyhouse.operators.incremental import latest_per_key
-from tallyhouse.plans.replay import keyed_replace_parts
+from tallyhouse.plans.replay import keyed_replace, standing_rows
 from tallyhouse.sources.schemas import PURCHASE_COLUMNS, PURCHASES, STAGED_PURCHASES
 from tallyhouse.sources.store import TableStore
 
@@ -105,19 +105,19 @@ def stream_purchase_upsert(stream: DataFrame, root: str) -> DataFrame:
 
     Within a micro-batch the latest extraction per key wins (exact repeats
     count once; among differing rows of one delivery a fixed order picks one);
-    the table, split by month of sale, then takes the new rows by keyed
-    replace, rewriting only the months they touch. Late rows update their key.
+    the table then takes the new rows by keyed replace, without rewriting
+    stored ones. Late rows update their key.
     """
     spark = stream.sparkSession
     store = TableStore(spark, root)
 
     def apply(batch: DataFrame, key: str) -> None:
         rows = one_row_per_key(latest_per_key(batch, "purchase_id", "extracted_at"))
-        keyed_replace_parts(store, UPSERTED, STAGED_PURCHASES, rows, "purchase_id", key)
+        keyed_replace(store, UPSERTED, STAGED_PURCHASES, rows, key)
 
     _run(stream.writeStream.foreachBatch(_once_per_epoch(store, UPSERTED, apply)),
          f"{root}/_checkpoints/upsert")
-    return store.read(UPSERTED, STAGED_PURCHASES)
+    return standing_rows(store, UPSERTED, STAGED_PURCHASES)
 
 
 # ---- windowed revenue with a watermark -------------------------------------
