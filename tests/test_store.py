@@ -8,6 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.plans.replay import replace_months
 from tallyhouse.sources.store import TableStore
 
 SCHEMA = "k bigint, t timestamp_ntz, part string"
@@ -74,3 +75,21 @@ def test_a_transaction_commits_tables_together_or_not_at_all(spark):
     reopened = TableStore(spark, root)
     assert reopened.manifest("a").run_key == "r1" and reopened.manifest("b").run_key == "r1"
     assert store.manifest("a").run_key == "r1"
+
+
+def test_a_full_refresh_computes_its_rows_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(frames):
+        for frame in frames:
+            computed.add(len(frame))
+            yield frame
+
+    store = TableStore(spark, tempfile.mkdtemp(prefix="store-"), fresh=True)
+    schema = "purchase_id bigint, sold_at timestamp_ntz"
+    for months in ((1, 2), (3,), ()):
+        computed.value = 0
+        data = [(month, dt.datetime(2024, month, 5)) for month in months]
+        replace_months(store, "t", spark.createDataFrame(data, schema).mapInPandas(counted, schema), "r")
+        assert computed.value == len(months)
+        assert [part.part for part in store.manifest("t").parts] == [f"2024-0{month}" for month in months]
