@@ -47,3 +47,10 @@ def test_dimensions_are_broadcast_and_aggregation_is_partial(spark):
     assert "BroadcastHashJoin" in plan
     assert "partial_sum" in plan
     assert "TakeOrderedAndProject" in plan
+
+
+def test_larger_purchases_are_grouped_in_more_tasks(spark, monkeypatch):
+    rows = spark.range(100).withColumnRenamed("id", "purchase_id")
+    monkeypatch.setattr(reports, "ROWS_PER_TASK", 5)
+    dealt = reports.dealt_by_purchase(rows)
+    assert dealt.rdd.getNumPartitions() == 20 and dealt.count() == 100
