@@ -25,7 +25,6 @@ from pyspark.sql import types as T
 
 from tallyhouse.functions.time import seconds_between
 from tallyhouse.functions.time import ntz_literal
-from tallyhouse.operators.incremental import latest_per_key
 from tallyhouse.plans.replay import keyed_replace, standing_rows
 from tallyhouse.sources.schemas import PURCHASE_COLUMNS, PURCHASES, STAGED_PURCHASES
 from tallyhouse.sources.store import TableStore
@@ -87,14 +86,14 @@ UPSERTED = "stream/purchases_latest"
 
 
 def one_row_per_key(rows: DataFrame) -> DataFrame:
-    """One row per purchase_id: among differing rows the largest amount wins, then quantity,
-    then sale time (NULLs losing each), then the smallest shopper, seller and product keys.
+    """One row per purchase_id, from its latest extraction: among differing rows of that one
+    the largest amount wins, then quantity, then sale time (NULLs losing each), then the smallest shopper, seller and product keys.
 
     An aggregate with ``max_by`` over an ordering struct, so a hot key costs one
     partial row per task; negated keys make "smallest first, NULL last" a maximum.
     """
     values = F.struct(*[F.col(c) for c in PURCHASE_COLUMNS if c != "purchase_id"])
-    order = F.struct(F.col("amount"), F.col("quantity"), F.col("sold_at"),
+    order = F.struct(F.col("extracted_at"), F.col("amount"), F.col("quantity"), F.col("sold_at"),
                      -F.col("shopper_id"), -F.col("seller_id"), -F.col("product_id"))
     picked = rows.groupBy("purchase_id").agg(F.max_by(values, order).alias("_row"))
     return picked.select("purchase_id", "_row.*").select(*PURCHASE_COLUMNS)
@@ -112,7 +111,7 @@ def stream_purchase_upsert(stream: DataFrame, root: str) -> DataFrame:
     store = TableStore(spark, root)
 
     def apply(batch: DataFrame, key: str) -> None:
-        rows = one_row_per_key(latest_per_key(batch, "purchase_id", "extracted_at"))
+        rows = one_row_per_key(batch.where(F.col("extracted_at").isNotNull()))
         keyed_replace(store, UPSERTED, STAGED_PURCHASES, rows, key)
 
     _run(stream.writeStream.foreachBatch(_once_per_epoch(store, UPSERTED, apply)),

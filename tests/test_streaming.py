@@ -89,3 +89,14 @@ def test_seen_rows_are_kept_on_disk_whatever_the_session_says(spark):
     finally:
         spark.conf.set(key, before)
     assert "RocksDBStateStoreProvider" in spark.read.text(f"{root}/_checkpoints/dedup/offsets/0").agg(F.string_agg("value")).first()[0]
+
+
+def test_one_row_per_key_takes_the_latest_extraction_in_one_shuffle(spark):
+    early, late = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1)
+    rows = spark.createDataFrame(
+        [(1, early, 1, 1, 1, 1, 9, early), (1, early, 1, 1, 1, 1, 5, late), (1, early, 1, 1, 1, 2, 5, late), (None, None, 1, 1, 1, 1, 3, late)],
+        "purchase_id long, sold_at timestamp_ntz, shopper_id long, seller_id long, product_id long, quantity int, amount int, "
+        "extracted_at timestamp_ntz")
+    picked = streams.one_row_per_key(rows)
+    assert sorted((r.purchase_id or 0, r.quantity, r.amount) for r in picked.collect()) == [(0, 1, 3), (1, 2, 5)]
+    assert picked._jdf.queryExecution().sparkPlan().toString().count("Join") == 0
