@@ -5,10 +5,13 @@ from __future__ import annotations
 import contextlib
 import datetime as dt
 import io
+from decimal import Decimal
 
 from tallyhouse.plans import reports
 from tallyhouse.plans.models import Warehouse
 from tallyhouse.plans.replay import batch_rows
+from tallyhouse.sources.schemas import PURCHASES
+from tallyhouse.sources.tables import by_delivery
 from tests.compare import data_dir
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
@@ -54,3 +57,13 @@ def test_larger_purchases_are_grouped_in_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(reports, "ROWS_PER_TASK", 5)
     dealt = reports.dealt_by_purchase(rows)
     assert dealt.rdd.getNumPartitions() == 20 and dealt.count() == 100
+
+
+def test_a_run_reads_only_its_own_delivery(spark):
+    first, second = dt.datetime(2024, 1, 1, 6), dt.datetime(2024, 2, 1, 6, 0, 0, 250)
+    rows = [(i, None, 1, 1, 1, 1, Decimal("1.00"), at) for i, at in enumerate((first, second, second))]
+    purchases = spark.createDataFrame(rows, PURCHASES)
+    apart = by_delivery(purchases)
+    batch = batch_rows(apart, second)
+    assert "PartitionFilters: [isnotnull(extracted_at" in plan_of(batch)
+    assert sorted(batch.collect()) == sorted(rows[1:]) and apart.schema == purchases.schema
