@@ -9,8 +9,10 @@ from decimal import Decimal
 
 from tallyhouse.plans import reports
 from tallyhouse.plans.models import Warehouse
-from tallyhouse.plans.replay import batch_rows
-from tallyhouse.sources.schemas import PURCHASES
+from tallyhouse.plans.replay import batch_rows, keyed_replace, standing_rows
+from tallyhouse.session import run_folder
+from tallyhouse.sources.schemas import PURCHASES, STAGED_PURCHASES
+from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.tables import by_delivery
 from tests.compare import data_dir
 
@@ -67,3 +69,14 @@ def test_a_run_reads_only_its_own_delivery(spark):
     batch = batch_rows(apart, second)
     assert "PartitionFilters: [isnotnull(extracted_at" in plan_of(batch)
     assert sorted(batch.collect()) == sorted(rows[1:]) and apart.schema == purchases.schema
+
+
+def test_few_replaced_ids_do_not_shuffle_the_whole_table(spark):
+    store = TableStore(spark, run_folder(spark, "plans"), fresh=True)
+    for run, ids in enumerate(([1, 2, 3], [3, 4])):
+        rows = [(i, dt.datetime(2024, 1 + run, 1), 1, 1, 1, 1, Decimal(run)) for i in ids]
+        keyed_replace(store, "t", STAGED_PURCHASES, spark.createDataFrame(rows, STAGED_PURCHASES), str(run))
+    standing = standing_rows(store, "t", STAGED_PURCHASES)
+    plan = plan_of(standing)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+    assert sorted((r.purchase_id, int(r.amount)) for r in standing.collect()) == [(1, 0), (2, 0), (3, 1), (4, 1)]
