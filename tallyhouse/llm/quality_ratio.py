@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.tables import SPACE, corpus_table, let, stored
+from tallyhouse.llm.tables import SPACE, corpus_table, let, marked_among, stored
 
 BUCKETS = 1 << 16
 #: Expected occurrences that a bucket needs before its ratio counts at more than half.
@@ -85,10 +85,10 @@ def ngram_weights(docs: DataFrame, trusted: DataFrame) -> DataFrame:
 
     ``trusted`` holds ``doc_id``. All of its documents are counted, and all of ``docs`` for the corpus. Buckets seen rarely are drawn towards zero.
     """
-    # Stored, the ids have a size that Spark knows: few are sent to every task, many are joined by key.
-    chosen = stored(trusted.select("doc_id").distinct().withColumn("trusted", F.lit(1)), "trusted-documents")
-    counts = (docs.select("doc_id", "text").join(chosen, "doc_id", "left")
-              .select("trusted", F.explode(_ngrams(F.col("text"))).alias("ngram"))
+    texts = docs.select("doc_id", "text")
+    chosen = stored(trusted.select(F.col("doc_id").cast(texts.schema["doc_id"].dataType)).distinct(), "trusted-documents")
+    counts = (marked_among(texts, chosen, "doc_id", "trusted")
+              .select(F.when(F.col("trusted"), 1).alias("trusted"), F.explode(_ngrams(F.col("text"))).alias("ngram"))
               .groupBy(_bucket(F.col("ngram")).alias("bucket")).agg(F.count("*").alias("everywhere"), F.count("trusted").alias("trusted")))
     every = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket"))
     row = F.struct("bucket", F.coalesce("everywhere", F.lit(0)).alias("e"), F.coalesce("trusted", F.lit(0)).alias("t"))

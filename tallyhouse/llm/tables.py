@@ -52,18 +52,37 @@ def bitmap_of(keys: Column, table: DataFrame, bits: int = FILTER_BITS) -> DataFr
         F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
 
 
+def _with_bit(df: DataFrame, members: DataFrame, key: str, how: str) -> DataFrame:
+    """``df`` with ``_bit``: 1 where a bitmap of fixed size, which every task gets, may hold its ``key``."""
+    place = F.xxhash64(key).bitwiseAND(F.lit(FILTER_BITS - 1)) + 1
+    bitmap = bitmap_of(F.xxhash64(key), members, FILTER_BITS).select(
+        F.col("bucket").alias("_bucket"), F.col("bits").alias("_bits"))
+    placed = df.withColumn("_place", place).join(
+        F.broadcast(bitmap), F.bitmap_bucket_number("_place") == F.col("_bucket"), how)
+    bit = F.bitmap_bit_position("_place").cast("int")
+    byte = F.conv(F.hex(F.substring("_bits", F.shiftright(bit, 3) + 1, F.lit(1))), 16, 10).cast("int")
+    return placed.select(*df.columns, F.getbit(byte, bit.bitwiseAND(F.lit(7))).alias("_bit"))
+
+
 def may_be_among(df: DataFrame, members: DataFrame, key: str) -> DataFrame:
     """The rows of ``df`` whose ``key`` is one of ``members``, and a few others.
 
     It saves a later join from moving all of ``df``. Only a bitmap of fixed size is broadcast. The more
     members there are, the more other rows pass, which costs work but never a row.
     """
-    place = F.xxhash64(key).bitwiseAND(F.lit(FILTER_BITS - 1)) + 1
-    bitmap = bitmap_of(F.xxhash64(key), members).select(F.col("bucket").alias("_bucket"), F.col("bits").alias("_bits"))
-    placed = df.withColumn("_place", place).join(F.broadcast(bitmap), F.bitmap_bucket_number("_place") == F.col("_bucket"))
-    bit = F.bitmap_bit_position("_place").cast("int")
-    byte = F.conv(F.hex(F.substring("_bits", F.shiftright(bit, 3) + 1, F.lit(1))), 16, 10).cast("int")
-    return placed.where(F.getbit(byte, bit.bitwiseAND(F.lit(7))) == 1).select(*df.columns)
+    return _with_bit(df, members, key, "inner").where("_bit = 1").drop("_bit")
+
+
+def marked_among(df: DataFrame, members: DataFrame, key: str, mark: str) -> DataFrame:
+    """``df`` with the boolean ``mark``: whether its ``key`` is one of ``members``, without moving wide rows.
+
+    A bitmap tells most keys apart. The few that it takes for members by chance are found from the keys alone.
+    """
+    mistaken = stored(may_be_among(df.select(key).distinct(), members, key).join(members, key, "left_anti")
+                      .where(F.col(key).isNotNull()).select(F.col(key).alias("_mistaken")), "mistaken-keys")
+    among = F.coalesce(F.col("_bit") == 1, F.lit(False)) & F.col("_mistaken").isNull() & F.col(key).isNotNull()
+    return (_with_bit(df, members, key, "left").join(mistaken, F.col(key) == F.col("_mistaken"), "left")
+            .select(*df.columns, among.alias(mark)))
 
 
 def let(value: Column, body) -> Column:

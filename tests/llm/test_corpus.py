@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pytest
 
+from tallyhouse.llm import tables
 from tallyhouse.llm.mixture import Mix, mixed_corpus, mixed_documents, shard_share, targets
 from tallyhouse.llm.packing import HarmonicPacker, cut, packed_sequences
 from tallyhouse.llm.quality_ratio import quality_verdicts
@@ -174,3 +175,13 @@ def test_repeated_passages_go_wherever_lines_break(spark):
         assert [w for w in left if w not in passage and w != "last"] == own[i] + own[i][:9]
     assert got[1].text.endswith("\n last ")
     assert len(got[3].text.split()) == 20 and len(got[4].text.split()) <= 8 and len(got[6].text) <= 30
+
+
+def test_members_are_marked_exactly_without_shuffling_texts(spark, monkeypatch):
+    monkeypatch.setattr(tables, "FILTER_BITS", 1 << 15)  # so small that it takes many others for members
+    docs = spark.range(20_000).selectExpr("if(id = 7, null, id % 19000) AS doc_id", "repeat('x', 50) AS text")
+    members = spark.range(0, 30_000, 3).withColumnRenamed("id", "doc_id").union(spark.sql("SELECT CAST(NULL AS BIGINT)"))
+    marked = tables.marked_among(docs, members, "doc_id", "member")
+    assert "hashpartitioning(doc_id" not in marked._jdf.queryExecution().executedPlan().toString()
+    wrong = marked.where("member != coalesce(doc_id % 3 = 0, false)").count()
+    assert (marked.count(), wrong) == (20_000, 0)
