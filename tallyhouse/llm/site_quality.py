@@ -10,13 +10,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.tables import corpus_table, let, stored
+from tallyhouse.session import run_folder
 
 _TOKEN = r"[\p{L}\p{N}]+|[^\p{L}\p{N}\s]+"
 
@@ -65,6 +66,10 @@ def document_evidence(docs: DataFrame, labels: DataFrame, settings: SiteQuality)
         featuresCol="_features", maxIter=settings.iterations, regParam=settings.penalty, standardization=False,
         probabilityCol="_probability", predictionCol="_prediction", rawPredictionCol="_raw").fit(
         hashing.transform(training.repartition(docs.sparkSession.sparkContext.defaultParallelism)))
+    # A model fresh from training holds on to its session, which can't be sent to tasks once a query was observed there.
+    path = run_folder(docs.sparkSession, "site-quality-model")
+    model.save(path)
+    model = LogisticRegressionModel.load(path)
     return model.transform(hashing.transform(docs.select("*", tokens))).select(
         *docs.columns, vector_to_array("_probability")[1].alias("probability"))
 

@@ -7,6 +7,8 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from tallyhouse.llm import tables
 from tallyhouse.llm.mixture import Mix, mixed_corpus, mixed_documents, shard_share, targets
@@ -185,3 +187,11 @@ def test_members_are_marked_exactly_without_shuffling_texts(spark, monkeypatch):
     assert "hashpartitioning(doc_id" not in marked._jdf.queryExecution().executedPlan().toString()
     wrong = marked.where("member != coalesce(doc_id % 3 = 0, false)").count()
     assert (marked.count(), wrong) == (20_000, 0)
+
+
+def test_site_quality_after_an_observed_query(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("*").alias("n")).collect()
+    docs = corpus_table(spark, SF, "documents").limit(200)
+    assert seen.get["n"] == 3
+    assert classified_documents(docs, good_labels(corpus_table(spark, SF, "labels"))).count() == 200
